@@ -119,7 +119,7 @@ def sanitize_parameters(params: str | Column) -> Column:
 def format_bytes(n: str | Column) -> Column:
     """'<n> B' below 1024, else base-1024 with one decimal and unit KB, MB, GB, TB, PB or EB."""
     v = col_or(n).cast("double")
-    e = F.least(F.floor(F.log(F.lit(1024.0), v)), F.lit(6)).cast("int")
+    e = F.least(F.floor(F.log(1024.0, v)), F.lit(6)).cast("int")
     unit = F.element_at(F.array(*[F.lit(u) for u in ("K", "M", "G", "T", "P", "E")]), F.greatest(e, F.lit(1)))
     scaled = F.format_number(v / F.pow(F.lit(1024.0), e), 1)
     return (

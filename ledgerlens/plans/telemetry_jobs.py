@@ -1,10 +1,11 @@
-"""Service-call statistics jobs over a folder of table exports."""
+"""Service-call and metric-sample analytics jobs over a folder of table exports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import call_stats as CS
+from ledgerlens.operators import metrics as M
 from ledgerlens.sources.tables import Tables
 
 
@@ -70,3 +71,41 @@ def slo_report(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_failure_rate(spark: SparkSession, root: str) -> DataFrame:
     return CS.rolling_failure_rate(_calls(spark, root))
+
+
+# ---------------------------------------------------------------- metric samples
+
+def _samples(spark: SparkSession, root: str) -> DataFrame:
+    return Tables(spark, root).metric_samples
+
+
+def counter_rate(spark: SparkSession, root: str) -> DataFrame:
+    return M.counter_rate(_samples(spark, root))
+
+
+def histogram_quantile(spark: SparkSession, root: str) -> DataFrame:
+    return M.histogram_quantile(_samples(spark, root))
+
+
+def rate_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return M.rate_ratio(_samples(spark, root))
+
+
+def gauge_summary(spark: SparkSession, root: str) -> DataFrame:
+    return M.gauge_summary(_samples(spark, root))
+
+
+def pool_pressure(spark: SparkSession, root: str) -> DataFrame:
+    return M.pool_pressure(_samples(spark, root))
+
+
+def sustained_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return M.sustained_alerts(M.pool_pressure(_samples(spark, root)))
+
+
+def health_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return M.health_rollup(_samples(spark, root))
+
+
+def label_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    return M.label_cardinality(_samples(spark, root))
