@@ -81,7 +81,7 @@ SELECT t.id, t.to_account_id, 'to', t.transaction_type, t.status, t.amount, t.cr
 FROM t JOIN c ON c.id = t.to_account_id
 """
 
-CHECK_ROWS_USERS_SQL = """
+CHECK_ROWS_SQL = """
 SELECT DISTINCT * FROM (
   SELECT 'users' AS table_name, id AS row_id, 'chk_users_username_length' AS constraint_name FROM users WHERE length(username) < 3
   UNION ALL SELECT 'users', id, 'chk_users_email_format' FROM users

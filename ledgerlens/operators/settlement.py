@@ -11,7 +11,7 @@ account folds its legs in ``seq`` order, taking credits from the previous round'
 deciding its own debits. A decision depends only on smaller ``seq``, so the fixed point is unique,
 equals serial execution, and is reached in as many rounds as the longest chain of funding. Each
 round is one shuffle of legs by account and a streaming fold (no account is held as a whole group);
-its decisions are checkpointed to cut lineage. The rounds are capped and an unconverged run raises.
+its result is cached, and every few rounds checkpointed to cut lineage. The rounds are capped and an unconverged run raises.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from ledgerlens.sources.schemas import MONEY
 
 DEFAULT_CAP = "1000000.00"
 
-LEG_SCHEMA = "seq long, account_id long, is_debit boolean, accepted boolean, after_c long"
+LEG_SCHEMA = "seq long, account_id long, is_debit boolean, accepted boolean, prev_ok boolean, after_c long"
 
 
 def transfer_requests(requests: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ def _settle_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 bal += int(amt[i])
                 accepted[i] = True
             after[i] = bal
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "account_id": acc, "is_debit": debit, "accepted": accepted, "after_c": after})
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "account_id": acc, "is_debit": debit, "accepted": accepted,
+                            "prev_ok": credit_ok, "after_c": after})
 
 
 @dataclass
@@ -93,7 +94,7 @@ class Settlement:
 
 
 def settle(requests: DataFrame, accounts: DataFrame, account_types: DataFrame, cap: str = DEFAULT_CAP,
-           max_rounds: int = 50, balances: DataFrame | None = None) -> Settlement:
+           max_rounds: int = 50, balances: DataFrame | None = None, checkpoint_every: int = 4) -> Settlement:
     """Settle all TRANSFER requests. ``balances`` (account_id, balance) overrides the starting balances,
     as when a stream carries them from one micro-batch to the next."""
     transfers = static_reasons(transfer_requests(requests), accounts, cap)
@@ -113,15 +114,19 @@ def settle(requests: DataFrame, accounts: DataFrame, account_types: DataFrame, c
         .unionByName(valid.select("seq", F.col("to_account_id").alias("account_id"), "amount_c", F.lit(False).alias("is_debit")))
         .join(acc, "account_id")
     )
-    legs = _materialize(legs)
+    legs = _materialize(legs, reliable=True)
     accepted = valid.select("seq", F.lit(True).alias("credit_ok"))
+    previous = None
     for rnd in range(1, max_rounds + 1):
         folded = fold_sorted(legs.join(accepted, "seq", "left"), "account_id", ["seq"], _settle_step, LEG_SCHEMA)
-        folded = _materialize(folded)
+        folded = _materialize(folded, reliable=rnd % checkpoint_every == 0)
+        # A debit leg carries the previous round's decision on its own request, so a change shows
+        # up without another join.
+        changed = folded.where(F.col("is_debit") & (F.col("accepted") != F.col("prev_ok"))).limit(1).count()
         nxt = folded.where("is_debit").select("seq", F.col("accepted").alias("credit_ok"))
-        prev = accepted.withColumnRenamed("credit_ok", "_prev")
-        changed = nxt.join(prev, "seq").where(F.col("credit_ok") != F.col("_prev")).limit(1).count()
-        accepted = nxt
+        if previous is not None:
+            previous.unpersist()
+        previous, accepted = folded, nxt
         if changed == 0:
             break
     else:
@@ -145,9 +150,11 @@ def settle(requests: DataFrame, accounts: DataFrame, account_types: DataFrame, c
     return Settlement(decisions=decided.unionByName(static), legs=folded, rounds=rnd)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage through a reliable checkpoint in spark.checkpoint.dir (cached when none is set)."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
+def _materialize(df: DataFrame, reliable: bool) -> DataFrame:
+    """Keep a round's result for the next round. Every few rounds the lineage is cut through a
+    reliable checkpoint in spark.checkpoint.dir; in between the result is cached, and a lost cached
+    block is recomputed from the short lineage since the last checkpoint."""
+    if reliable and df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.cache()
 

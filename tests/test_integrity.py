@@ -18,7 +18,7 @@ CASES = [
     (J.verify_committed, S.VERIFY_COMMITTED_SQL),
     (J.audit_completeness, S.AUDIT_COMPLETENESS_SQL),
     (J.closed_account_activity, S.CLOSED_ACCOUNT_ACTIVITY_SQL),
-    (J.check_rows, S.CHECK_ROWS_USERS_SQL),
+    (J.check_rows, S.CHECK_ROWS_SQL),
 ]
 
 
