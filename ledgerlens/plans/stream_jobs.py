@@ -25,3 +25,9 @@ def stream_settlement(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-settlement")
     return Z.stream_settlement(spark, f"{root}/ledger_requests.parquet", t.accounts, t.account_types,
                                f"{base}/checkpoint", f"{base}/output")
+
+
+def stream_session_expiry(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "stream-session-expiry")
+    return Z.stream_session_expiry(spark, f"{root}/session_events.parquet", Tables(spark, root).sessions,
+                                   f"{base}/checkpoint", f"{base}/output")

@@ -9,6 +9,7 @@ timestamp_ntz in UTC and are cast to timestamp for watermarks.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -160,3 +161,87 @@ def stream_settlement(spark: SparkSession, source: str, accounts: DataFrame, acc
     # A request belongs to exactly one committed batch; keep the latest write of it.
     w = Window.partitionBy("seq").orderBy(F.col("batch_id").desc())
     return out.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+
+
+# ---------------------------------------------------------------- session expiry
+
+
+SESSION_STATE = ("has_row boolean, row_user long, row_expires long, open_ts long, open_seq long, open_user long, "
+                 "ext_ts long, ext_seq long, ext_value long, touched boolean, emitted long")
+SESSION_OUT = "session_token string, user_id long, expires_us long, expired boolean"
+_NONE = -(1 << 62)
+
+
+def _expiry_step(key, batches, state):
+    """Per token: keep the order-free summary of its events (first OPEN, last EXTEND with seconds,
+    whether a TOUCH was seen) and emit the session when its expiry is at or below the watermark;
+    re-emit after a later extension, or retract when the extension moved expiry past the watermark."""
+    token = key[0]
+    if state.exists:
+        (has_row, row_user, row_exp, open_ts, open_seq, open_user, ext_ts, ext_seq, ext_val, touched, emitted) = state.get
+    else:
+        has_row, row_user, row_exp, open_ts, open_seq, open_user = False, _NONE, _NONE, _NONE, _NONE, _NONE
+        ext_ts, ext_seq, ext_val, touched, emitted = _NONE, _NONE, _NONE, False, _NONE
+    if not state.hasTimedOut:
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                if not pd.isna(r.row_user):
+                    has_row, row_user, row_exp = True, int(r.row_user), int(r.row_expires)
+                ts, seq = int(r.ts_us), int(r.seq)
+                if r.kind == "OPEN" and (open_ts == _NONE or (ts, seq) < (open_ts, open_seq)):
+                    open_ts, open_seq, open_user = ts, seq, int(r.user_id)
+                elif r.kind == "EXTEND" and not pd.isna(r.seconds) and (ts, seq) > (ext_ts, ext_seq):
+                    ext_ts, ext_seq, ext_val = ts, seq, ts + int(r.seconds) * 1_000_000
+                elif r.kind == "TOUCH":
+                    touched = touched or has_row or (open_ts != _NONE and (ts, seq) > (open_ts, open_seq))
+    exists = has_row or open_ts != _NONE
+    ext_applied = ext_ts != _NONE and (has_row or (open_ts != _NONE and (ext_ts, ext_seq) > (open_ts, open_seq)))
+    applied = (not has_row and open_ts != _NONE) or (has_row and (touched or ext_applied))
+    expires = ext_val if ext_applied else (row_exp if has_row else (open_ts + 86_400_000_000 if open_ts != _NONE else _NONE))
+    user = row_user if has_row else open_user
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    out = []
+    if exists and applied:
+        if expires <= watermark_us and expires != emitted:
+            out.append((token, user, expires, True))
+            emitted = expires
+        elif expires > watermark_us:
+            if emitted != _NONE:
+                out.append((token, user, expires, False))
+                emitted = _NONE
+            state.setTimeoutTimestamp(expires // 1000 + 1)
+    state.update((has_row, row_user, row_exp, open_ts, open_seq, open_user, ext_ts, ext_seq, ext_val, touched, emitted))
+    if out:
+        yield pd.DataFrame(out, columns=["session_token", "user_id", "expires_us", "expired"])
+
+
+def stream_session_expiry(spark: SparkSession, source: str, sessions: DataFrame, checkpoint: str, output: str,
+                          delay: str = "3 hours", files_per_trigger: int | None = None) -> DataFrame:
+    """Emit each session once it has expired by the event-time watermark, keeping per-token state
+    across micro-batches in the checkpoint. Returns the last emission per token that still holds."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    from ledgerlens.sources.schemas import SESSION_EVENTS
+
+    base = sessions.groupBy("session_token").agg(
+        F.min_by(F.struct("user_id", "expires_at"), "id").alias("_row")
+    ).select("session_token", F.col("_row.user_id").alias("row_user"),
+             F.unix_micros(F.col("_row.expires_at").cast("timestamp")).alias("row_expires"))
+    events = _stream(spark, source, SESSION_EVENTS, files_per_trigger).withColumn("_ts", F.col("event_ts").cast("timestamp"))
+    shaped = events.withWatermark("_ts", delay).join(base, "session_token", "left").select(
+        "session_token", "seq", "kind", "user_id", "seconds", F.unix_micros("_ts").alias("ts_us"), "row_user", "row_expires", "_ts"
+    )
+    emissions = shaped.groupBy("session_token").applyInPandasWithState(
+        _expiry_step, SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    query = emissions.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    out = _committed(spark, output)
+    if out is None:
+        return spark.createDataFrame([], "session_token string, user_id bigint, expires_at timestamp_ntz")
+    w = Window.partitionBy("session_token").orderBy(F.col("batch_id").desc())
+    last = out.withColumn("_r", F.row_number().over(w)).where((F.col("_r") == 1) & F.col("expired"))
+    return last.select("session_token", "user_id", F.timestamp_micros("expires_us").cast("timestamp_ntz").alias("expires_at"))

@@ -65,3 +65,17 @@ def test_stream_call_metrics_equal_batch(spark, sf_dir, scratch):
     calls = Tables(spark, sf_dir).calls
     batch = Z._window_metrics(calls.withColumn("_ts", F.col("event_ts").cast("timestamp")))
     assert _rows(got) == _rows(batch)
+
+
+def test_stream_session_expiry_matches_batch_state(spark, sf_dir, scratch):
+    from ledgerlens.operators.changes import session_state
+
+    src = os.path.join(scratch, "events")
+    _split_copy(os.path.join(sf_dir, "session_events.parquet"), src, "seq")
+    t = Tables(spark, sf_dir)
+    got = Z.stream_session_expiry(spark, src, t.sessions, f"{scratch}/ck", f"{scratch}/out", files_per_trigger=1)
+    last = t.session_events.select(F.max("event_ts")).first()[0]
+    cutoff = F.lit(last).cast("timestamp_ntz") - F.expr("INTERVAL 3 HOURS")
+    batch = session_state(t.session_events, t.sessions).where(F.col("expires_at") <= cutoff).select(
+        "session_token", "user_id", "expires_at")
+    assert _rows(got) == _rows(batch)
