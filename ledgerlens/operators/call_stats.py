@@ -18,7 +18,7 @@ from ledgerlens.functions.sequences import sliced_running, values_at_ranks
 
 GROUP = ["service", "operation"]
 
-# Latency objectives of the reference: p95 ceilings in milliseconds per operation.
+# Default latency objectives: p95 ceilings in milliseconds per operation.
 P95_OBJECTIVES_MS = {
     "get_account": 50, "list_accounts": 50, "validate_session": 50, "touch_session": 50,
     "transaction_stats": 200, "high_value_accounts": 200,

@@ -1,5 +1,5 @@
 """Ledger read jobs: each takes a session and the folder holding the table exports, and returns the
-result DataFrame with the reference parameters as defaults."""
+result DataFrame, with the documented default parameters."""
 
 from __future__ import annotations
 
