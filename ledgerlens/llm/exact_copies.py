@@ -17,6 +17,7 @@ FREQUENT = 1000  # texts settled by broadcast, at most
 TRACKED = 4096  # digests that each sketch keeps
 SKETCHES = 64  # first-level sketches, merged into one
 
+
 def text_digest(text: str) -> Column:
     """SHA-256 of the whole text in UTF-8; null counts as empty."""
     return F.sha2(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary"), 256)
@@ -26,7 +27,8 @@ def frequent_winners(digests: DataFrame) -> DataFrame:
     """``digest, keep_id, group_size`` of the most frequent digests of ``digest, doc_id`` rows, exactly counted."""
     keyed = digests.select("digest", "doc_id", F.xxhash64("digest").alias("item"))
     part = keyed.groupBy((F.spark_partition_id() % SKETCHES).alias("part")).agg(F.expr(f"approx_top_k_accumulate(item, {TRACKED})").alias("sketch"))
-    top = part.agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch")).select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})")).alias("top"))
+    # Grouped by a constant: a task without rows then has no sketch to merge.
+    top = part.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch")).select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})")).alias("top"))
     likely = top.where("top.count > 1").select(F.col("top.item").alias("item"))
     return keyed.join(F.broadcast(likely), "item", "left_semi").groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
 
