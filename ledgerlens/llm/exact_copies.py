@@ -28,7 +28,7 @@ def frequent_winners(digests: DataFrame) -> DataFrame:
     keyed = digests.select("digest", "doc_id", F.xxhash64("digest").alias("item"))
     part = keyed.groupBy((F.spark_partition_id() % SKETCHES).alias("part")).agg(F.expr(f"approx_top_k_accumulate(item, {TRACKED})").alias("sketch"))
     # Grouped by a constant: a task without rows then has no sketch to merge.
-    top = part.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch")).select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})")).alias("top"))
+    top = part.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch")).select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})")).alias("top"))
     likely = top.where("top.count > 1").select(F.col("top.item").alias("item"))
     return keyed.join(F.broadcast(likely), "item", "left_semi").groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
 

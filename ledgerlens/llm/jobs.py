@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_pairs, exact_copies, mixing, token_counts
+from ledgerlens.llm import byte_pairs, exact_copies, languages, mixing, quality, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +19,11 @@ def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(parts: int) -> Column:
+    """Which of ``parts`` folds a document belongs to, from its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return byte_pairs.token_digests(table(spark, folder, "documents"), vocabulary_file())
 
@@ -32,3 +38,23 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.token_budget(table(spark, folder, "documents"), vocabulary_file())
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of fold 0 of 5 are held out of learning."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(documents, table(spark, folder, "labels").where(fold(5) != 0))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of fold 2 of 4 are held out of learning."""
+    documents = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = languages.fit_languages(documents.where(fold(4) != 2))
+    predicted = languages.predict_language(documents.select("doc_id", "text"), model)
+    return predicted.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
