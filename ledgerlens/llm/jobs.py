@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_pairs, exact_copies, languages, mixing, quality, token_counts, toxicity
+from ledgerlens.llm import byte_pairs, exact_copies, languages, mixing, near_copies, pivot_index, quality, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,12 @@ def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    return near_copies.near_copy_groups(table(spark, folder, "documents"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector whose id is divisible by 50 asks for its five nearest."""
+    return pivot_index.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
