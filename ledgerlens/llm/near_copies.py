@@ -29,7 +29,7 @@ from ledgerlens.llm.stored import stored
 WORDS = 5
 BUCKETS = 1 << 17  # of shingle frequencies
 WANTED_BITS = 1 << 26  # of the filter for sets that are compared
-SIGNATURE_BYTES = 128
+LEAST_BITS, MOST_BITS = 512, 1 << 14  # of a signature
 TILE = 2048  # sets of a group that meet in one tile
 PLACES = np.array([pow(0xD6E8FEB86659FD93, k + 1, 1 << 64) for k in range(WORDS)], np.uint64)
 
@@ -73,19 +73,19 @@ def by_text(documents: DataFrame, schema: str, rows: Callable[[list, list[str]],
 
 
 def describe_sets(documents: DataFrame) -> DataFrame:
-    """``doc_id, set, size`` of every document, and rows without ``doc_id`` that count shingles by bucket."""
+    """``doc_id, set, size, signature`` of every document, and rows without ``doc_id`` that count shingles by bucket."""
     seen = np.zeros(BUCKETS, np.int64)
 
     def rows(ids, texts):
         sets = list(shingle_sets(texts))
         np.add(seen, np.bincount((np.concatenate(sets) >> np.uint64(47)).astype(np.int64), minlength=BUCKETS), out=seen)
-        return {"doc_id": pa.array(ids, pa.int64()), "set": [set_id(s) for s in sets], "size": [len(s) for s in sets], "bucket": pa.nulls(len(ids), pa.int64())}
+        return {"doc_id": pa.array(ids, pa.int64()), "set": [set_id(s) for s in sets], "size": [len(s) for s in sets], "bucket": pa.nulls(len(ids), pa.int64()), "signature": pa.array([signature(s) for s in sets], pa.binary())}
 
     def last():
         full = np.flatnonzero(seen)
-        return {"doc_id": pa.nulls(len(full), pa.int64()), "set": pa.nulls(len(full), pa.int64()), "size": seen[full], "bucket": full}
+        return {"doc_id": pa.nulls(len(full), pa.int64()), "set": pa.nulls(len(full), pa.int64()), "size": seen[full], "bucket": full, "signature": pa.nulls(len(full), pa.binary())}
 
-    return by_text(documents, "doc_id long, set long, size long, bucket long", rows, last)
+    return by_text(documents, "doc_id long, set long, size long, bucket long, signature binary", rows, last)
 
 
 def rare_shingles(documents: DataFrame, frequency: np.ndarray) -> DataFrame:
@@ -172,13 +172,23 @@ def with_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """A bit for each bucket with an odd number of shingles. Two sets differ in as many shingles at least as their signatures in bits."""
-    odd = np.bincount((shingles & np.uint64(8 * SIGNATURE_BYTES - 1)).astype(np.int64), minlength=8 * SIGNATURE_BYTES) & 1
+    """A bit for each bucket with an odd number of shingles, in about as many bits as shingles.
+
+    Two sets differ in as many shingles at least as their signatures in bits.
+    """
+    width = min(max(1 << (len(shingles) - 1).bit_length(), LEAST_BITS), MOST_BITS) if len(shingles) else LEAST_BITS
+    odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
+def folded(bits: np.ndarray) -> np.ndarray:
+    """Signatures of half the width, as if they had been made so."""
+    half = bits.shape[-1] // 2
+    return bits[..., :half] ^ bits[..., half:]
+
+
 def compared_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set, shingles, signature`` of the sets in ``wanted``, read from the texts once more.
+    """``set, shingles`` of the sets in ``wanted``, read from the texts once more.
 
     A bitmap of fixed size tells tasks which sets may be wanted; a join then settles it.
     """
@@ -200,9 +210,9 @@ def compared_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                     done.clear()
                 done.add(key)
                 found[key] = s
-        return {"set": pa.array(list(found), pa.int64()), "shingles": pa.array([s.tobytes() for s in found.values()], pa.binary()), "signature": pa.array([signature(s) for s in found.values()], pa.binary())}
+        return {"set": pa.array(list(found), pa.int64()), "shingles": pa.array([s.tobytes() for s in found.values()], pa.binary())}
 
-    made = by_text(documents, "set long, shingles binary, signature binary", rows)
+    made = by_text(documents, "set long, shingles binary", rows)
     return made.join(wanted, "set", "left_semi").dropDuplicates(["set"])
 
 
@@ -212,44 +222,78 @@ def too_different(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.n
     return 7 * most < 3 * (size_a + size_b)  # 100 * overlap < 75 * (sizes - overlap)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of set names whose sets are similar, by exact intersection."""
+def joined(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
+    """``pairs`` with ``columns`` of both their sets, named with ``_a`` and ``_b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
+
+
+def filtered(pairs: DataFrame, columns: list[str], test: Callable[..., bool]) -> DataFrame:
+    """The pairs ``a, b`` for which ``test`` holds, given ``columns`` of both sides. Binary ones become arrays."""
+    def value(column: pa.Array, i: int):
+        return np.frombuffer(column[i].as_buffer(), np.uint64) if pa.types.is_binary(column.type) else column[i].as_py()
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b, found = batch.column("a").to_pylist(), batch.column("b").to_pylist(), []
-            for i in range(batch.num_rows):
-                x, y = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in ("shingles_a", "shingles_b"))
-                bits = [np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in ("signature_a", "signature_b")]
-                if not too_different(*bits, len(x), len(y)):
-                    overlap = len(x) + len(y) - len(np.union1d(x, y))
-                    if 100 * overlap >= 75 * (len(x) + len(y) - overlap):
-                        found.append(i)
-            yield pa.RecordBatch.from_pydict({"a": pa.array([a[i] for i in found], pa.int64()), "b": pa.array([b[i] for i in found], pa.int64())})
+            sides = [batch.column(f"{c}_{side}") for c in columns for side in ("a", "b")]
+            good = [test(*(value(x, i) for x in sides)) for i in range(batch.num_rows)]
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shingles").alias(f"shingles_{side}"), F.col("signature").alias(f"signature_{side}")), side)
     return pairs.mapInArrow(keep, "a long, b long")
 
 
+def may_be_similar(bits_a: np.ndarray, bits_b: np.ndarray, size_a: int, size_b: int) -> bool:
+    while len(bits_a) > len(bits_b):
+        bits_a = folded(bits_a)
+    while len(bits_b) > len(bits_a):
+        bits_b = folded(bits_b)
+    return min(size_a, size_b) >= least_overlap(max(size_a, size_b)) and not too_different(bits_a, bits_b, size_a, size_b)
+
+
+def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
+    both = len(np.union1d(a, b))
+    return 100 * (len(a) + len(b) - both) >= 75 * both
+
+
+def similar_pairs(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of set names whose sets are similar, by exact intersection."""
+    sets = stored(compared_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()), "compared-sets")
+    return filtered(joined(pairs, sets, ["shingles"]), ["shingles"], are_similar)
+
+
 def candidates_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of one tile that are of different components and may be similar by size and signature."""
     for table in in_whole_groups(batches, ["shingle", "low", "high"]):
         keys = [table.column(c).to_numpy() for c in ("shingle", "low", "high")]
         name, size, part, own = (table.column(c).to_numpy() for c in ("set", "size", "component", "block"))
-        bits = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(len(name), -1)
-        size = size.astype(np.int64)
+        size, signatures = size.astype(np.int64), table.column("signature").to_pylist()
+        width = np.array([len(x) for x in signatures])
+        # Signatures of one width in one array, as they are and folded, and each row's place in it.
+        bits, place = {}, np.zeros(len(name), np.int64)
+        for w in np.unique(width).tolist():
+            rows = np.flatnonzero(width == w)
+            place[rows] = np.arange(len(rows))
+            full = np.frombuffer(b"".join([signatures[i] for i in rows]), np.uint64).reshape(len(rows), -1)
+            bits[w] = full, folded(full)
         edges = runs_of(keys)
         for a, b in zip(edges[:-1], edges[1:]):
             low, high = keys[1][a], keys[2][a]
             for i in range(a, b - 1):
                 if own[i] != low and own[i] != high:
                     continue
-                j = np.arange(i + 1, b)  # sorted by size: the others are as large or larger
-                j = j[: np.searchsorted(size[j], size[i] * 4 // 3, "right")]
-                j = j[(part[j] != part[i]) & ((own[j] != own[i]) | (low == high))]
-                j = j[~too_different(bits[i], bits[j], size[i], size[j])] if len(j) else j
-                if len(j):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(j), name[i])), pa.array(name[j])], ["a", "b"])
+                # Sorted by size, so the others are as large or larger, and have signatures as wide or wider.
+                end = a + np.searchsorted(size[a:b], size[i] * 4 // 3, "right")
+                wider = min(end, a + np.searchsorted(width[a:b], width[i], "right"))
+                for start, stop, fold in ((i + 1, wider, 0), (max(wider, i + 1), end, 1)):
+                    if start >= stop:
+                        continue
+                    j = np.arange(start, stop)
+                    other = bits[int(width[start])][fold][place[start]:place[start] + len(j)]
+                    mine = bits[int(width[i])][0][place[i]]
+                    j = j[(part[j] != part[i]) & ((own[j] != own[i]) | (low == high)) & ~too_different(mine, other, size[i], size[j])]
+                    if len(j):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(j), name[i])), pa.array(name[j])], ["a", "b"])
 
 
 def remaining_candidates(groups: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
@@ -279,13 +323,14 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
         frequency[r.bucket] = r.n
     rare = rare_shingles(documents, frequency).repartition("shingle").sortWithinPartitions("shingle", "size", "set")
     groups = stored(rare.mapInArrow(with_hubs, "shingle long, set long, size int, hub long"), "shared-shingles")
-    sets = stored(compared_sets(documents, groups.select("set").distinct()), "compared-sets")
+    sets = stored(facts.where("size > 0 and bucket is null").select("set", "size", "signature").dropDuplicates(["set"]), "signatures")
     pairs = groups.where("set <> hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
-    links = stored(similar_pairs(pairs, sets), "near-links")
+    likely = stored(filtered(joined(pairs, sets, ["signature", "size"]), ["signature", "size"], may_be_similar), "near-pairs")
+    links = stored(similar_pairs(documents, likely), "near-links")
     parts = stored(components(links), "near-components")
-    more = stored(similar_pairs(remaining_candidates(groups, sets, parts), sets), "near-links")
-    if more.take(1):
-        parts = stored(components(links.union(more)), "near-components")
+    open_pairs = stored(remaining_candidates(groups, sets, parts), "near-pairs")
+    if open_pairs.take(1):
+        parts = stored(components(links.union(similar_pairs(documents, open_pairs))), "near-components")
     found = facts.where("bucket is null").select("doc_id", "set", "size").join(parts.withColumnRenamed("node", "set"), "set", "left")
     found = found.withColumn("component", F.coalesce("component", "set"))
     least = found.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
