@@ -3,8 +3,8 @@
 Similar sets must share one of their rarest shingles: at least one of the first quarter of either, in an
 order that puts frequent shingles last. Sets that share such a shingle meet by it.
 
-1. In every such group each set is compared with the smallest set of its size band. That links nearly all
-   near copies at a cost in proportion to the group.
+1. In every such group each set is compared with the smallest set of its size band and with the set next
+   in size. That links nearly all near copies at a cost in proportion to the group.
 2. Groups whose members are still apart are compared in full, in tiles of bounded size: bitmap signatures
    bound the overlap from above, and only pairs that could reach the limit go on.
 
@@ -29,7 +29,7 @@ from ledgerlens.llm.stored import stored
 WORDS = 5
 BUCKETS = 1 << 17  # of shingle frequencies
 WANTED_BITS = 1 << 26  # of the filter for sets that are compared
-LEAST_BITS, MOST_BITS = 512, 1 << 14  # of a signature
+LEAST_BITS, MOST_BITS = 512, 1 << 16  # of a signature
 TILE = 2048  # sets of a group that meet in one tile
 PLACES = np.array([pow(0xD6E8FEB86659FD93, k + 1, 1 << 64) for k in range(WORDS)], np.uint64)
 
@@ -136,47 +136,44 @@ def in_whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Itera
         yield pa.Table.from_batches(rest)
 
 
-def with_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets that share a shingle, sorted by size, each with the smallest set of its size band.
-
-    A band ends where sets are too large to be similar to its smallest. Rows may be split anywhere.
+def with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets that share a shingle, sorted by size, each with two partners: the smallest set of its size
+    band, and the set before it. A band ends where sets are too large to be similar to its smallest.
+    Rows may be split anywhere.
     """
-    shingle = hub = hub_size = None
-    waiting: tuple | None = None  # the first of a group, until a second one comes
+    columns = {"shingle": pa.int64(), "set": pa.int64(), "size": pa.int32(), "hub": pa.int64(), "previous": pa.int64()}
+    shingle = hub = hub_size = last = None
+    first: tuple | None = None  # of a group, until a second set comes
     for batch in batches:
-        out: tuple[list, ...] = ([], [], [], [])
+        out: list[tuple] = []
         k, s, n = (batch.column(c).to_numpy() for c in ("shingle", "set", "size"))
         # Rows of shingles that only one row has are passed over at once.
         alone = np.ones(len(k), bool)
         alone[1:] &= k[1:] != k[:-1]
         alone[:-1] &= k[:-1] != k[1:]
         alone[:1] = alone[-1:] = False
-        for i in np.flatnonzero(~alone).tolist():
-            row = (int(k[i]), int(s[i]), int(n[i]))
+        at = np.flatnonzero(~alone)
+        for row in zip(k[at].tolist(), s[at].tolist(), n[at].tolist()):
             if row[0] != shingle:
-                shingle, hub, hub_size, waiting = row[0], row[1], row[2], row
+                shingle, hub, hub_size = row
+                first, last = row, row[1]
+            elif row[1] != last:  # else a copy that another task posted
+                if first:
+                    out.append((*first, hub, hub))
+                    first = None
+                if hub_size < least_overlap(row[2]):
+                    hub, hub_size = row[1:]
+                out.append((*row, hub, last))
                 last = row[1]
-                continue
-            if row[1] == last:
-                continue  # a copy that another task posted
-            last = row[1]
-            if waiting:
-                for c, v in zip(out, (*waiting, waiting[1])):
-                    c.append(v)
-                waiting = None
-            if hub_size < least_overlap(row[2]):
-                hub, hub_size = row[1], row[2]
-            for c, v in zip(out, (*row, hub)):
-                c.append(v)
-        yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.int32()), pa.array(out[3], pa.int64())], ["shingle", "set", "size", "hub"])
+        yield pa.RecordBatch.from_pydict({c: pa.array([r[i] for r in out], t) for i, (c, t) in enumerate(columns.items())})
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """A bit for each bucket with an odd number of shingles, in about as many bits as shingles.
+    """A bit for each bucket with an odd number of shingles, in four to eight times as many bits as shingles.
 
     Two sets differ in as many shingles at least as their signatures in bits.
     """
-    width = min(max(1 << (len(shingles) - 1).bit_length(), LEAST_BITS), MOST_BITS) if len(shingles) else LEAST_BITS
+    width = min(max(4 << (len(shingles) - 1).bit_length(), LEAST_BITS), MOST_BITS) if len(shingles) else LEAST_BITS
     odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
@@ -322,9 +319,9 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     for r in facts.where("bucket is not null").groupBy("bucket").agg(F.sum("size").alias("n")).toLocalIterator():
         frequency[r.bucket] = r.n
     rare = rare_shingles(documents, frequency).repartition("shingle").sortWithinPartitions("shingle", "size", "set")
-    groups = stored(rare.mapInArrow(with_hubs, "shingle long, set long, size int, hub long"), "shared-shingles")
+    groups = stored(rare.mapInArrow(with_partners, "shingle long, set long, size int, hub long, previous long"), "shared-shingles")
     sets = stored(facts.where("size > 0 and bucket is null").select("set", "size", "signature").dropDuplicates(["set"]), "signatures")
-    pairs = groups.where("set <> hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
+    pairs = groups.select(F.explode(F.array("hub", "previous")).alias("a"), F.col("set").alias("b")).where("a <> b").distinct()
     likely = stored(filtered(joined(pairs, sets, ["signature", "size"]), ["signature", "size"], may_be_similar), "near-pairs")
     links = stored(similar_pairs(documents, likely), "near-links")
     parts = stored(components(links), "near-components")
