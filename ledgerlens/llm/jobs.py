@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_pairs, exact_copies, languages, mixing, near_copies, pivot_index, quality, token_counts, toxicity
+from ledgerlens.llm import byte_pairs, exact_copies, languages, markov, mixing, near_copies, pivot_index, quality, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector whose id is divisible by 50 asks for its five nearest."""
     return pivot_index.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def score_document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of fold 2 of 7 are held out of learning."""
+    return markov.score_texts(table(spark, folder, "documents"), fold(7) == 2)
