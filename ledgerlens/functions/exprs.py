@@ -32,8 +32,9 @@ def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def account_number(account_id: str | Column) -> Column:
-    """'ACC' followed by the account id zero-padded to 12 digits."""
-    return F.concat(F.lit("ACC"), F.lpad(col_or(account_id).cast("string"), 12, "0"))
+    """'ACC' followed by the account id, zero-padded to 12 digits if it has fewer."""
+    digits = col_or(account_id).cast("string")
+    return F.concat(F.lit("ACC"), F.when(F.length(digits) > 12, digits).otherwise(F.lpad(digits, 12, "0")))
 
 
 def valid_email(email: str | Column) -> Column:

@@ -409,7 +409,7 @@ def finalize_transactions(txns: DataFrame, outcomes: DataFrame, key: str = "tran
     time from their outcome; FAILED also records the message. Outcomes match on ``key``, the
     transaction id or the correlation id (then every pending transaction of the request is set).
     One row per finalised transaction."""
-    pending = distinct_by(txns, "id").where(F.col("status") == "PENDING")
+    pending = distinct_by(txns.where(F.col("status") == "PENDING"), "id")
     o = outcomes.where(F.col("outcome").isin("COMPLETED", "FAILED", "ROLLED_BACK"))
     if key == "transaction_id":
         o = o.withColumnRenamed("transaction_id", "id")
@@ -512,7 +512,7 @@ def purge_expired_sessions(sessions: DataFrame, now: str = "2026-06-15 12:00:00"
 # ---------------------------------------------------------------- idempotent user load
 
 
-def load_users_if_absent(users: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
+def load_users_if_absent(users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Insert users in ascending id into an empty table with unique id, username and email, skipping
     a row when an already inserted row holds any of its keys. Returns (inserted, skipped with the
     conflicting key).
@@ -525,7 +525,7 @@ def load_users_if_absent(users: DataFrame, max_rounds: int = 64) -> tuple[DataFr
     keys = ["id", "username", "email"]
     spark = users.sparkSession
     state = users.withColumn("_in", F.lit(True))
-    for _ in range(max_rounds):
+    while True:
         cur = state
         nxt = cur
         for k in keys:
@@ -543,4 +543,3 @@ def load_users_if_absent(users: DataFrame, max_rounds: int = 64) -> tuple[DataFr
             ins = state.where("_in").select(*users.columns)
             skipped = state.where(~F.col("_in")).select(*users.columns, F.col("_conflict").alias("conflicting_key"))
             return ins, skipped
-    raise RuntimeError(f"user load did not converge in {max_rounds} rounds")

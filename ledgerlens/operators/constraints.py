@@ -177,7 +177,7 @@ def classify_violations(txns: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     return (
-        distinct_by(txns, "id").where(F.col("error_message").isNotNull())
+        distinct_by(txns.where(F.col("error_message").isNotNull()), "id")
         .groupBy(cls.alias("violation_class")).agg(F.count(F.lit(1)).alias("transactions"))
     )
 

@@ -94,7 +94,7 @@ def username_probes(users: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def transactions_by_status(txns: DataFrame, status: str) -> DataFrame:
-    return distinct_by(txns, "id").where(F.col("status") == status)
+    return distinct_by(txns.where(F.col("status") == status), "id")
 
 
 def transactions_by_correlation(txns: DataFrame, ids: DataFrame) -> DataFrame:
@@ -103,8 +103,7 @@ def transactions_by_correlation(txns: DataFrame, ids: DataFrame) -> DataFrame:
 
 def failed_transactions(txns: DataFrame) -> DataFrame:
     return (
-        distinct_by(txns, "id")
-        .where((F.col("status") == "FAILED") & F.col("error_message").isNotNull())
+        distinct_by(txns.where((F.col("status") == "FAILED") & F.col("error_message").isNotNull()), "id")
         .select(F.col("id").alias("transaction_id"), "amount", "error_message", "created_at")
         .orderBy(F.col("created_at").desc(), F.col("transaction_id"))
     )
@@ -112,8 +111,7 @@ def failed_transactions(txns: DataFrame) -> DataFrame:
 
 def completed_transactions(txns: DataFrame) -> DataFrame:
     return (
-        distinct_by(txns, "id")
-        .where(is_completed())
+        distinct_by(txns.where(is_completed()), "id")
         .select(F.col("id").alias("transaction_id"), "transaction_type", "amount", "created_at", "completed_at")
         .orderBy(F.col("completed_at").desc_nulls_first(), F.col("transaction_id"))
     )
@@ -121,8 +119,7 @@ def completed_transactions(txns: DataFrame) -> DataFrame:
 
 def pending_transactions(txns: DataFrame, now: str = "2026-06-29 00:00:00") -> DataFrame:
     return (
-        distinct_by(txns, "id")
-        .where(F.col("status") == "PENDING")
+        distinct_by(txns.where(F.col("status") == "PENDING"), "id")
         .select(
             F.col("id").alias("transaction_id"), "transaction_type", "from_account_id", "to_account_id", "amount",
             "created_at", (seconds_between(ntz(now), F.col("created_at")) / F.lit(3600.0)).alias("age_hours"),
@@ -135,22 +132,20 @@ def recent_completed_transactions(txns: DataFrame, now: str = "2026-06-28 18:00:
     """Completed transactions created within the last ``minutes`` before ``now`` (by creation time)."""
     start = ntz(now) - F.make_dt_interval(mins=F.lit(minutes))
     return (
-        distinct_by(txns, "id")
-        .where(is_completed() & (F.col("created_at") >= start) & (F.col("created_at") <= ntz(now)))
+        distinct_by(txns.where(is_completed() & (F.col("created_at") >= start) & (F.col("created_at") <= ntz(now))), "id")
         .select(F.col("id").alias("transaction_id"), "from_account_id", "to_account_id", "amount", "created_at")
     )
 
 
 def recent_transactions(txns: DataFrame, since: str) -> DataFrame:
-    return distinct_by(txns, "id").where(F.col("created_at") >= ntz(since)).orderBy(F.col("created_at").desc(), "id")
+    return distinct_by(txns.where(F.col("created_at") >= ntz(since)), "id").orderBy(F.col("created_at").desc(), "id")
 
 
 def transactions_in_range(
     txns: DataFrame, t0: str = "2026-06-10 00:00:00", t1: str = "2026-06-10 23:59:59.999999"
 ) -> DataFrame:
     return (
-        distinct_by(txns, "id")
-        .where(F.col("created_at").between(ntz(t0), ntz(t1)))
+        distinct_by(txns.where(F.col("created_at").between(ntz(t0), ntz(t1))), "id")
         .select(F.col("id").alias("transaction_id"), "transaction_type", "status", "amount", "created_at")
         .orderBy("created_at", "transaction_id")
     )
@@ -362,12 +357,12 @@ def opposing_transfers(txns: DataFrame, tolerance_seconds: float = 1.0) -> DataF
     tolerance (inclusive). The band join is an equi-join on (pair, time bucket of the tolerance's
     width) against the three neighbouring buckets, so no pair emits all its combinations."""
     tol_us = max(int(round(tolerance_seconds * 1_000_000)), 1)
-    t = distinct_by(txns, "id").where(
+    t = distinct_by(txns.where(
         (F.col("transaction_type") == "TRANSFER")
         & F.col("from_account_id").isNotNull()
         & F.col("to_account_id").isNotNull()
         & (F.col("from_account_id") != F.col("to_account_id"))
-    )
+    ), "id")
     t = t.select(
         F.least("from_account_id", "to_account_id").alias("account_low"),
         F.greatest("from_account_id", "to_account_id").alias("account_high"),
@@ -428,8 +423,7 @@ def range_summary(
 ) -> DataFrame:
     """One row: transactions created in [t0, t1], how many succeeded, and their amount (0.00 if none)."""
     return (
-        distinct_by(txns, "id")
-        .where(F.col("created_at").between(ntz(t0), ntz(t1)))
+        distinct_by(txns.where(F.col("created_at").between(ntz(t0), ntz(t1))), "id")
         .agg(
             F.count(F.lit(1)).alias("transactions"),
             count_if(is_completed()).alias("successful"),
@@ -479,8 +473,7 @@ def latest_transactions(txns: DataFrame, k: int = 20) -> DataFrame:
     """Each source account's ``k`` newest outgoing transactions."""
     w = Window.partitionBy("account_id").orderBy(F.col("created_at").desc(), F.col("transaction_id").desc())
     return (
-        distinct_by(txns, "id")
-        .where(F.col("from_account_id").isNotNull())
+        distinct_by(txns.where(F.col("from_account_id").isNotNull()), "id")
         .select(F.col("from_account_id").alias("account_id"), F.col("id").alias("transaction_id"), "amount", "created_at")
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
@@ -493,7 +486,7 @@ def balance_history(accounts: DataFrame, txns: DataFrame) -> DataFrame:
     balance. Legs are ordered by created_at, transaction id, debit first. Running sums are computed
     per (account, day) and stitched with the totals of earlier days, so a hot account is spread
     over many tasks."""
-    legs = signed_legs(distinct_by(txns, "id").where(is_completed()), keep=["created_at"]).join(
+    legs = signed_legs(distinct_by(txns.where(is_completed()), "id"), keep=["created_at"]).join(
         accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi"
     )
     legs = legs.withColumn("_day", F.to_date("created_at"))

@@ -15,7 +15,7 @@ def reconcile_balances(opening: DataFrame, closing: DataFrame, txns: DataFrame)
     movements between them (completed legs of ``txns``), and whether closing = opening + movements
     and the version rose by exactly the number of movements. A mismatch flags a lost update."""
     moves = (
-        signed_legs(distinct_by(txns, "id").where(is_completed()))
+        signed_legs(distinct_by(txns.where(is_completed()), "id"))
         .groupBy("account_id")
         .agg(F.sum("delta").alias("movement"), F.count(F.lit(1)).alias("movements"))
     )
@@ -70,7 +70,7 @@ def verify_committed(txns: DataFrame, logs: DataFrame) -> DataFrame:
 def audit_completeness(txns: DataFrame, logs: DataFrame) -> DataFrame:
     """Each completed transfer with its INITIATED and COMPLETED audit rows (matched by transaction
     id) and how many of those disagree on amount or accounts."""
-    transfers = distinct_by(txns, "id").where((F.col("transaction_type") == "TRANSFER") & is_completed()).select(
+    transfers = distinct_by(txns.where((F.col("transaction_type") == "TRANSFER") & is_completed()), "id").select(
         F.col("id").alias("transaction_id"), F.col("amount").alias("_amt"), F.col("from_account_id").alias("_from"),
         F.col("to_account_id").alias("_to"),
     )

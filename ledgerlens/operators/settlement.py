@@ -16,6 +16,7 @@ its result is cached, and every few rounds checkpointed to cut lineage. The roun
 
 from __future__ import annotations
 
+from itertools import count
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -94,7 +95,7 @@ class Settlement:
 
 
 def settle(requests: DataFrame, accounts: DataFrame, account_types: DataFrame, cap: str = DEFAULT_CAP,
-           max_rounds: int = 50, balances: DataFrame | None = None, checkpoint_every: int = 4) -> Settlement:
+           balances: DataFrame | None = None, checkpoint_every: int = 4) -> Settlement:
     """Settle all TRANSFER requests. ``balances`` (account_id, balance) overrides the starting balances,
     as when a stream carries them from one micro-batch to the next."""
     transfers = static_reasons(transfer_requests(requests), accounts, cap)
@@ -117,7 +118,8 @@ def settle(requests: DataFrame, accounts: DataFrame, account_types: DataFrame, c
     legs = _materialize(legs, reliable=True)
     accepted = valid.select("seq", F.lit(True).alias("credit_ok"))
     previous = None
-    for rnd in range(1, max_rounds + 1):
+    # Every round settles at least one more request for good, so the loop ends.
+    for rnd in count(1):
         folded = fold_sorted(legs.join(accepted, "seq", "left"), "account_id", ["seq"], _settle_step, LEG_SCHEMA)
         folded = _materialize(folded, reliable=rnd % checkpoint_every == 0)
         # A debit leg carries the previous round's decision on its own request, so a change shows
@@ -129,8 +131,6 @@ def settle(requests: DataFrame, accounts: DataFrame, account_types: DataFrame, c
         previous, accepted = folded, nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"settlement did not converge in {max_rounds} rounds")
     debit = folded.where("is_debit").select("seq", "accepted", F.col("after_c").alias("_bal_c"))
     credit = folded.where(~F.col("is_debit")).select("seq", F.col("after_c").alias("_to_c"))
     reason = (

@@ -95,7 +95,7 @@ def service_dependencies(spans: DataFrame) -> DataFrame:
 
 def repeated_queries(spans: DataFrame, min_repeats: int = 5, db_service: str = "postgres") -> DataFrame:
     """The same database statement issued at least ``min_repeats`` times under one parent span."""
-    s = _dedup(spans).where((F.col("service") == db_service) & F.col("parent_span_id").isNotNull())
+    s = _dedup(spans.where((F.col("service") == db_service) & F.col("parent_span_id").isNotNull()))
     return (
         s.groupBy("trace_id", "parent_span_id", "operation")
         .agg(F.count(F.lit(1)).alias("executions"), F.sum("duration_us").alias("total_us"))
@@ -148,7 +148,7 @@ def _telemetry_by_correlation(records: DataFrame, calls: DataFrame, spans: DataF
 
 def investigate_failed_transfers(txns: DataFrame, records: DataFrame, calls: DataFrame, spans: DataFrame) -> DataFrame:
     """Each failed or rolled-back transaction with the log records, calls and traces of its request."""
-    failed = distinct_by(txns, "id").where(F.col("status").isin("FAILED", "ROLLED_BACK")).select(
+    failed = distinct_by(txns.where(F.col("status").isin("FAILED", "ROLLED_BACK")), "id").select(
         F.col("id").alias("transaction_id"), "correlation_id", "error_message"
     )
     logs, c, t = _telemetry_by_correlation(records, calls, spans)
@@ -161,7 +161,7 @@ def investigate_failed_transfers(txns: DataFrame, records: DataFrame, calls: Dat
 
 def request_activity(txns: DataFrame, records: DataFrame, calls: DataFrame, spans: DataFrame) -> DataFrame:
     """Per correlation id of the transactions: how much telemetry the request left."""
-    keys = distinct_by(txns, "id").where(F.col("correlation_id").isNotNull()).groupBy("correlation_id").agg(
+    keys = distinct_by(txns.where(F.col("correlation_id").isNotNull()), "id").groupBy("correlation_id").agg(
         F.count(F.lit(1)).alias("transactions")
     )
     logs, c, t = _telemetry_by_correlation(records, calls, spans)

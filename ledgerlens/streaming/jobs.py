@@ -17,23 +17,22 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.exprs import is_completed
 from ledgerlens.operators import settlement as M
 from ledgerlens.operators.legs import signed_legs
+from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.schemas import CALLS, LEDGER_REQUESTS, MONEY_SUM, TRANSACTIONS, nullable_schema
 
 
-def _split(source: str) -> tuple[str, str]:
-    """A source is a folder of Parquet files, or one file name inside a folder."""
-    if source.rstrip("/").endswith(".parquet"):
-        folder, _, name = source.rstrip("/").rpartition("/")
-        return folder, name
-    return source, "*.parquet"
+def _pattern(source: str) -> str:
+    """A path pattern that matches the source alone. File streams read a pattern's matches whether they
+    are single files or folders of part files; without one they take folders only."""
+    source = source.rstrip("/")
+    return f"{source[:-1]}[{source[-1]}]"
 
 
 def _stream(spark: SparkSession, source: str, schema, files_per_trigger: int | None = None) -> DataFrame:
-    folder, pattern = _split(source)
-    reader = spark.readStream.schema(nullable_schema(schema)).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(nullable_schema(schema))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(_pattern(source))
 
 
 def _committed(spark: SparkSession, path: str) -> DataFrame | None:
@@ -41,7 +40,9 @@ def _committed(spark: SparkSession, path: str) -> DataFrame | None:
     (any file system Spark can read), or None before the first batch."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -87,8 +88,7 @@ def stream_call_metrics(spark: SparkSession, source: str, checkpoint: str, outpu
         "service string, window_start timestamp_ntz, calls bigint, failures bigint, rejected bigint, "
         "mean_duration_us double, max_duration_us bigint"
     ).parquet(output)
-    folder, pattern = _split(source)
-    static = spark.read.schema(nullable_schema(CALLS)).option("pathGlobFilter", pattern).parquet(folder)
+    static = spark.read.schema(nullable_schema(CALLS)).parquet(_pattern(source))
     edge = closed.select(F.max("window_start")).scalar()
     tail = static.where(F.col("event_ts") >= F.coalesce(edge + F.expr("INTERVAL 1 MINUTE"), F.lit("0001-01-01").cast("timestamp_ntz")))
     open_windows = _window_metrics(tail.withColumn("_ts", F.col("event_ts").cast("timestamp"))).join(
@@ -101,16 +101,24 @@ def stream_call_metrics(spark: SparkSession, source: str, checkpoint: str, outpu
 
 
 def stream_balances(spark: SparkSession, source: str, accounts: DataFrame, checkpoint: str, output: str,
-                    dedup_horizon: str = "4 days", files_per_trigger: int | None = None) -> DataFrame:
-    """Running balance per account from a stream of transactions, each id counted once (duplicates
-    are dropped by id within the watermark horizon). Each batch adds its completed legs to the
-    previous batch's totals and writes the new totals under its batch id."""
-    txns = _stream(spark, source, TRANSACTIONS, files_per_trigger).withColumn("_ts", F.col("created_at").cast("timestamp"))
-    unique = txns.withWatermark("_ts", dedup_horizon).dropDuplicatesWithinWatermark(["id"])
-    totals_path = f"{output}/totals"
+                    files_per_trigger: int | None = None) -> DataFrame:
+    """Running balance per account from a stream of transactions, each id counted once, however late it
+    comes. Each batch keeps the ids it counted, by day; copies share their day, so a batch reads only
+    the ids of its own days. It adds its completed legs to the previous batch's totals and writes the
+    new totals under its batch id."""
+    txns = _stream(spark, source, TRANSACTIONS, files_per_trigger)
+    ensure_checkpoint_dir(spark)
+    totals_path, counted_path = f"{output}/totals", f"{output}/counted"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        legs = signed_legs(batch.where(is_completed())).groupBy("account_id").agg(
+        done = batch.where(is_completed()).withColumn("day", F.to_date("created_at")).dropDuplicates(["id"])
+        earlier = _committed(spark, counted_path)
+        if earlier is not None:
+            days = [r.day for r in done.select("day").distinct().collect()]
+            done = done.join(earlier.where((F.col("batch_id") < batch_id) & F.col("day").isin(days)), "id", "left_anti")
+        done = done.checkpoint()
+        done.select("id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{counted_path}/batch_id={batch_id}")
+        legs = signed_legs(done).groupBy("account_id").agg(
             F.count(F.lit(1)).alias("legs"), F.sum("delta").cast(MONEY_SUM).alias("net_change")
         )
         prev = _latest_before(spark, totals_path, batch_id)
@@ -121,7 +129,7 @@ def stream_balances(spark: SparkSession, source: str, accounts: DataFrame, check
         legs.write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
 
     query = (
-        unique.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        txns.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
     totals = _latest_before(spark, totals_path)
@@ -209,7 +217,7 @@ def _expiry_step(key, batches, state):
             if emitted != _NONE:
                 out.append((token, user, expires, False))
                 emitted = _NONE
-            state.setTimeoutTimestamp(expires // 1000 + 1)
+            state.setTimeoutTimestamp(-(-expires // 1000) - 1)  # fires once the watermark has passed it
     state.update((has_row, row_user, row_exp, open_ts, open_seq, open_user, ext_ts, ext_seq, ext_val, touched, emitted))
     if out:
         yield pd.DataFrame(out, columns=["session_token", "user_id", "expires_us", "expired"])
