@@ -5,8 +5,9 @@ order that puts frequent shingles last. Sets that share such a shingle meet by i
 
 1. In every such group each set is compared with the smallest set of its size band and with the set next
    in size. That links nearly all near copies at a cost in proportion to the group.
-2. Groups whose members are still apart are compared in full, in tiles of bounded size: bitmap signatures
-   bound the overlap from above, and only pairs that could reach the limit go on.
+2. Groups whose members are still apart are compared in tiles of bounded size, first for one partner of
+   each set, then in full: bitmap signatures bound the overlap from above, and only pairs that could reach
+   the limit go on.
 
 Candidates of both steps are settled by exact intersection of sorted shingle arrays. Equal sets count
 once throughout.
@@ -259,8 +260,9 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     return filtered(joined(pairs, sets, ["shingles"]), ["shingles"], are_similar)
 
 
-def candidates_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one tile that are of different components and may be similar by size and signature."""
+def candidates_in_tiles(batches: Iterator[pa.RecordBatch], each: int | None) -> Iterator[pa.RecordBatch]:
+    """Pairs of one tile that are of different components and may be similar by size and signature: for
+    each set all of them, or ``each`` at most."""
     for table in in_whole_groups(batches, ["shingle", "low", "high"]):
         keys = [table.column(c).to_numpy() for c in ("shingle", "low", "high")]
         name, size, part, own = (table.column(c).to_numpy() for c in ("set", "size", "component", "block"))
@@ -289,13 +291,17 @@ def candidates_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                     other = bits[int(width[start])][fold][place[start]:place[start] + len(j)]
                     mine = bits[int(width[i])][0][place[i]]
                     j = j[(part[j] != part[i]) & ((own[j] != own[i]) | (low == high)) & ~too_different(mine, other, size[i], size[j])]
+                    j = j[:each]
                     if len(j):
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(j), name[i])), pa.array(name[j])], ["a", "b"])
 
 
-def remaining_candidates(groups: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
+def remaining_candidates(groups: DataFrame, sets: DataFrame, parts: DataFrame, each: int | None = None) -> DataFrame:
     """Pairs of sets that share a shingle but aren't connected yet, unless signatures rule them out.
 
+    With ``each``, a set gets that many partners by shingle at most: enough to connect most of what
+    belongs together, so that few pairs are left for a call without it.
+
     Groups of more than ``TILE`` sets are dealt into blocks, and every two blocks meet in a tile.
     """
     known = groups.select("shingle", "set", "size").join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
@@ -304,7 +310,7 @@ def remaining_candidates(groups: DataFrame, sets: DataFrame, parts: DataFrame) -
     open_ = known.join(apart.select("shingle", blocks.alias("blocks")), "shingle").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
     tiles = open_.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     signed = tiles.join(sets.select("set", "signature"), "set").select("shingle", "low", "high", "size", "set", "component", "block", "signature")
-    return signed.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high", "size", "set").mapInArrow(candidates_in_tiles, "a long, b long").distinct()
+    return signed.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high", "size", "set").mapInArrow(lambda rows: candidates_in_tiles(rows, each), "a long, b long").distinct()
 
 
 def near_copy_groups(documents: DataFrame) -> DataFrame:
@@ -325,9 +331,12 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     likely = stored(filtered(joined(pairs, sets, ["signature", "size"]), ["signature", "size"], may_be_similar), "near-pairs")
     links = stored(similar_pairs(documents, likely), "near-links")
     parts = stored(components(links), "near-components")
-    open_pairs = stored(remaining_candidates(groups, sets, parts), "near-pairs")
-    if open_pairs.take(1):
-        parts = stored(components(links.union(similar_pairs(documents, open_pairs))), "near-components")
+    for each in (1, None):  # a few partners of each set first, then all that are left
+        open_pairs = stored(remaining_candidates(groups, sets, parts, each), "near-pairs")
+        if not open_pairs.take(1):
+            break
+        links = links.union(stored(similar_pairs(documents, open_pairs), "near-links"))
+        parts = stored(components(links), "near-components")
     found = facts.where("bucket is null").select("doc_id", "set", "size").join(parts.withColumnRenamed("node", "set"), "set", "left")
     found = found.withColumn("component", F.coalesce("component", "set"))
     least = found.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
