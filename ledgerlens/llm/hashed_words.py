@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SLICE = 1 << 20
+SLICE = 1 << 18  # bytes of text at once; arrays of eight times that size are made
 MULTIPLIER, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32

@@ -99,7 +99,7 @@ def rare_shingles(documents: DataFrame, frequency: np.ndarray) -> DataFrame:
         for s in shingle_sets(texts):
             key = set_id(s)
             if len(s) and key not in done:
-                if len(done) > 500_000:
+                if len(done) > 200_000:
                     done.clear()
                 done.add(key)  # copies read by the same task are posted once
                 n = len(s) - least_overlap(len(s)) + 1
@@ -204,13 +204,13 @@ def compared_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             key = set_id(s)
             at = key % WANTED_BITS
             if len(s) and sent.value[at >> 3] >> (at & 7) & 1 and key not in done:
-                if len(done) > 500_000:
+                if len(done) > 200_000:
                     done.clear()
                 done.add(key)
                 found[key] = s
-        return {"set": pa.array(list(found), pa.int64()), "shingles": pa.array([s.tobytes() for s in found.values()], pa.binary())}
+        return {"set": pa.array(list(found), pa.int64()), "shingles": pa.array([long_of(s) for s in found.values()], pa.list_(pa.int64()))}
 
-    made = by_text(documents, "set long, shingles binary", rows)
+    made = by_text(documents, "set long, shingles array<long>", rows)
     return made.join(wanted, "set", "left_semi").dropDuplicates(["set"])
 
 
@@ -249,15 +249,12 @@ def may_be_similar(bits_a: np.ndarray, bits_b: np.ndarray, size_a: int, size_b:
     return min(size_a, size_b) >= least_overlap(max(size_a, size_b)) and not too_different(bits_a, bits_b, size_a, size_b)
 
 
-def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
-    both = len(np.union1d(a, b))
-    return 100 * (len(a) + len(b) - both) >= 75 * both
-
-
 def similar_pairs(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of set names whose sets are similar, by exact intersection."""
     sets = stored(compared_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()), "compared-sets")
-    return filtered(joined(pairs, sets, ["shingles"]), ["shingles"], are_similar)
+    both = joined(pairs, sets, ["shingles"])
+    sized = both.select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"), (F.size("shingles_a") + F.size("shingles_b")).alias("sizes"))
+    return sized.where("100 * common >= 75 * (sizes - common)").select("a", "b")
 
 
 def candidates_in_tiles(batches: Iterator[pa.RecordBatch], each: int | None) -> Iterator[pa.RecordBatch]:

@@ -119,7 +119,7 @@ class ToxicityModel:
 class Scorer:
     def __init__(self, model: ToxicityModel):
         self.model, self.lexicon = model, Lexicon(model.terms, model.spared)
-        self.known, self.bad = Remembered(300_000), {}
+        self.known, self.bad = Remembered(150_000), {}
 
     def severities(self, text: str) -> tuple[float, int]:
         """Total severity of a text's matches, and its number of words."""
