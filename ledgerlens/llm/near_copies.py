@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import slices, texts_of
-from ledgerlens.llm.components import components
+from ledgerlens.llm.components import components, merged
 from ledgerlens.llm.hashed_words import SLICE, hashed_words, mixed
 from ledgerlens.llm.stored import stored
 
@@ -193,7 +193,7 @@ def compared_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     place = F.pmod("set", F.lit(WANTED_BITS)) + 1
     maps = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros(WANTED_BITS // 8, np.uint8)
-    for r in maps.toLocalIterator():
+    for r in maps.collect():
         bits[(r.part - 1) * 4096:r.part * 4096] = np.frombuffer(r.bits, np.uint8)
     sent = documents.sparkSession.sparkContext.broadcast(bits)
     done: set[int] = set()
@@ -319,21 +319,19 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     """
     facts = stored(describe_sets(documents), "shingle-sets")
     frequency = np.zeros(BUCKETS, np.int64)
-    for r in facts.where("bucket is not null").groupBy("bucket").agg(F.sum("size").alias("n")).toLocalIterator():
+    for r in facts.where("bucket is not null").groupBy("bucket").agg(F.sum("size").alias("n")).collect():
         frequency[r.bucket] = r.n
     rare = rare_shingles(documents, frequency).repartition("shingle").sortWithinPartitions("shingle", "size", "set")
     groups = stored(rare.mapInArrow(with_partners, "shingle long, set long, size int, hub long, previous long"), "shared-shingles")
     sets = stored(facts.where("size > 0 and bucket is null").select("set", "size", "signature").dropDuplicates(["set"]), "signatures")
     pairs = groups.select(F.explode(F.array("hub", "previous")).alias("a"), F.col("set").alias("b")).where("a <> b").distinct()
     likely = stored(filtered(joined(pairs, sets, ["signature", "size"]), ["signature", "size"], may_be_similar), "near-pairs")
-    links = stored(similar_pairs(documents, likely), "near-links")
-    parts = stored(components(links), "near-components")
+    parts = stored(components(similar_pairs(documents, likely)), "near-components")
     for each in (1, None):  # a few partners of each set first, then all that are left
         open_pairs = stored(remaining_candidates(groups, sets, parts, each), "near-pairs")
         if not open_pairs.take(1):
             break
-        links = links.union(stored(similar_pairs(documents, open_pairs), "near-links"))
-        parts = stored(components(links), "near-components")
+        parts = stored(merged(parts, similar_pairs(documents, open_pairs)), "near-components")
     found = facts.where("bucket is null").select("doc_id", "set", "size").join(parts.withColumnRenamed("node", "set"), "set", "left")
     found = found.withColumn("component", F.coalesce("component", "set"))
     least = found.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))

@@ -77,6 +77,14 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
 
 
+def test_later_links_merge_components(spark):
+    links = lambda rows: spark.createDataFrame(rows, "a long, b long")
+    parts = components.components(links([(1, 2), (2, 3), (5, 6), (8, 9)]))
+    found = components.merged(parts, links([(3, 6), (9, 20), (30, 31), (1, 3)])).collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (5, 1), (6, 1), (8, 8), (9, 8), (20, 8), (30, 30), (31, 30)]
+    assert sorted(map(tuple, components.merged(parts, links([])).collect())) == sorted(map(tuple, parts.collect()))
+
+
 def word_sets(texts):
     out = []
     for t in texts:
