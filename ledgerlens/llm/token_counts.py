@@ -13,6 +13,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from ledgerlens.llm.byte_pairs import LOOSE_SPACE, shipped
 FREQUENT_WORDS = 50_000  # in the broadcast table, at most
 COUNTED_WORDS = 200_000  # counters that a task of the first pass holds, at most
 LONGEST_WORD = 48
+JOINED_WORDS = 1000  # encoded at once
 
 
 def frequent_words(texts: DataFrame, text: str, limit: int = FREQUENT_WORDS) -> list[str]:
@@ -63,10 +65,24 @@ class WordCounts:
         self.library.no_padding()
         self.library.no_truncation()
         self.added = [t["content"] for t in spec["added_tokens"]]
+        self.spaced = np.zeros(self.library.get_vocab_size() + 1, bool)  # tokens that begin with a space
+        self.spaced[[i for token, i in spec["model"]["vocab"].items() if token[0] == "Ġ"]] = True
         self.frequent, self.recent = frequent or {}, Remembered(longest=LONGEST_WORD)
 
     def lengths(self, texts: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.library.encode_batch(texts, add_special_tokens=False)] if texts else []
+        return [len(e.ids) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
+
+    def word_lengths(self, words: list[str]) -> list[int]:
+        """Tokens of each word with a space before it. Many are encoded as one text, in which only the first
+        token of a word begins with a space."""
+        found: list[int] = []
+        for at in range(0, len(words), JOINED_WORDS):
+            some = words[at:at + JOINED_WORDS]
+            ids = np.array(self.library.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids)
+            starts = np.flatnonzero(self.spaced[ids])
+            # An added token that holds a space could arise between two words.
+            found += np.diff(starts, append=len(ids)).tolist() if len(starts) == len(some) else self.lengths([" " + w for w in some])
+        return found
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text. Texts with an added token or loose spaces are encoded whole."""
@@ -77,11 +93,11 @@ class WordCounts:
                 whole.append(i)
             else:
                 split[i] = words = t.split(" ")
-                new.update(set(words[1:]).difference(frequent, known))
+                new.update(set(words[1:]).difference(frequent).difference(known))
         older = self.recent.older
         known |= {w: older[w] for w in new if w in older}
         new = [w for w in new if w not in known]
-        here = dict(zip(new, self.lengths([" " + w for w in new])))
+        here = dict(zip(new, self.word_lengths(new)))
         counts = dict(zip(whole, self.lengths([texts[i] for i in whole])))
         first = self.lengths([words[0] for words in split.values()])
         for (i, words), n in zip(split.items(), first):
@@ -96,7 +112,7 @@ def count_tokens(df: DataFrame, tokenizer: str, text: str = "text") -> DataFrame
     Null and empty texts have none. A column named ``n_tokens`` is replaced.
     """
     words = frequent_words(df, text)
-    table = dict(zip(words, WordCounts(tokenizer).lengths([" " + w for w in words])))
+    table = dict(zip(words, WordCounts(tokenizer).word_lengths(words)))
     sent, name = df.sparkSession.sparkContext.broadcast(table), shipped(df, tokenizer)
 
     def build():
