@@ -5,9 +5,9 @@ order that puts frequent shingles last. Sets that share such a shingle meet by i
 
 1. In every such group each set is compared with the smallest set of its size band and with the set next
    in size. That links nearly all near copies at a cost in proportion to the group.
-2. Groups whose members are still apart are compared in tiles of bounded size, first for one partner of
-   each set, then in full: bitmap signatures bound the overlap from above, and only pairs that could reach
-   the limit go on.
+2. Groups whose members are still apart, and that lie in no other such group, are compared in tiles of
+   bounded size: bitmap signatures bound the overlap from above, and only pairs that could reach the limit
+   go on. First each set gets one partner; groups in which a set had more are then compared in full.
 
 Candidates of both steps are settled by exact intersection of sorted shingle arrays. Equal sets count
 once throughout.
@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import slices, texts_of
@@ -170,11 +170,11 @@ def with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """A bit for each bucket with an odd number of shingles, in four to eight times as many bits as shingles.
+    """A bit for each bucket with an odd number of shingles, in two to four times as many bits as shingles.
 
     Two sets differ in as many shingles at least as their signatures in bits.
     """
-    width = min(max(4 << (len(shingles) - 1).bit_length(), LEAST_BITS), MOST_BITS) if len(shingles) else LEAST_BITS
+    width = min(max(2 << (len(shingles) - 1).bit_length(), LEAST_BITS), MOST_BITS) if len(shingles) else LEAST_BITS
     odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
@@ -259,7 +259,7 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def candidates_in_tiles(batches: Iterator[pa.RecordBatch], each: int | None) -> Iterator[pa.RecordBatch]:
     """Pairs of one tile that are of different components and may be similar by size and signature: for
-    each set all of them, or ``each`` at most."""
+    each set all of them, or ``each`` at most. A row with the shingle and null follows if that left any out."""
     for table in in_whole_groups(batches, ["shingle", "low", "high"]):
         keys = [table.column(c).to_numpy() for c in ("shingle", "low", "high")]
         name, size, part, own = (table.column(c).to_numpy() for c in ("set", "size", "component", "block"))
@@ -274,7 +274,7 @@ def candidates_in_tiles(batches: Iterator[pa.RecordBatch], each: int | None) ->
             bits[w] = full, folded(full)
         edges = runs_of(keys)
         for a, b in zip(edges[:-1], edges[1:]):
-            low, high = keys[1][a], keys[2][a]
+            low, high, complete = keys[1][a], keys[2][a], True
             for i in range(a, b - 1):
                 if own[i] != low and own[i] != high:
                     continue
@@ -288,23 +288,39 @@ def candidates_in_tiles(batches: Iterator[pa.RecordBatch], each: int | None) ->
                     other = bits[int(width[start])][fold][place[start]:place[start] + len(j)]
                     mine = bits[int(width[i])][0][place[i]]
                     j = j[(part[j] != part[i]) & ((own[j] != own[i]) | (low == high)) & ~too_different(mine, other, size[i], size[j])]
-                    j = j[:each]
+                    if each and len(j) > each:
+                        j, complete = j[:each], False
                     if len(j):
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(j), name[i])), pa.array(name[j])], ["a", "b"])
+            if not complete:
+                yield pa.RecordBatch.from_arrays([pa.array([keys[0][a]]), pa.nulls(1, pa.int64())], ["a", "b"])
+
+
+def outermost(groups: DataFrame) -> DataFrame:
+    """``shingle`` of the groups in ``shingle, set, n`` that aren't seen to lie in another.
+
+    Of a set's groups, larger ones come first. If all members of a group have the same group just before
+    it, or the same first one, then that one holds all its pairs.
+    """
+    order = Window.partitionBy("set").orderBy(F.desc("n"), "shingle")
+    placed = groups.select("shingle", F.lag("shingle").over(order).alias("before"), F.first("shingle").over(order).alias("top"))
+    limits = placed.groupBy("shingle").agg(F.min("before").alias("a"), F.max("before").alias("b"), F.count_if(F.col("before").isNull()).alias("tops"), F.min("top").alias("c"), F.max("top").alias("d"))
+    return limits.where("not (tops = 0 and (a = b or c = d))").select("shingle")
 
 
 def remaining_candidates(groups: DataFrame, sets: DataFrame, parts: DataFrame, each: int | None = None) -> DataFrame:
     """Pairs of sets that share a shingle but aren't connected yet, unless signatures rule them out.
 
     With ``each``, a set gets that many partners by shingle at most: enough to connect most of what
-    belongs together, so that few pairs are left for a call without it.
+    belongs together. Shingles whose groups have more come as ``a``, with null as ``b``, for a call without it.
 
     Groups of more than ``TILE`` sets are dealt into blocks, and every two blocks meet in a tile.
     """
     known = groups.select("shingle", "set", "size").join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     apart = known.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high and n > 2")
     blocks = F.ceil(F.col("n") / TILE).cast("int")
-    open_ = known.join(apart.select("shingle", blocks.alias("blocks")), "shingle").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+    inner = known.select("shingle", "set").join(apart.select("shingle", "n"), "shingle")
+    open_ = known.join(apart.join(outermost(inner), "shingle", "left_semi").select("shingle", blocks.alias("blocks")), "shingle").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
     tiles = open_.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     signed = tiles.join(sets.select("set", "signature"), "set").select("shingle", "low", "high", "size", "set", "component", "block", "signature")
     return signed.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high", "size", "set").mapInArrow(lambda rows: candidates_in_tiles(rows, each), "a long, b long").distinct()
@@ -327,11 +343,12 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     pairs = groups.select(F.explode(F.array("hub", "previous")).alias("a"), F.col("set").alias("b")).where("a <> b").distinct()
     likely = stored(filtered(joined(pairs, sets, ["signature", "size"]), ["signature", "size"], may_be_similar), "near-pairs")
     parts = stored(components(similar_pairs(documents, likely)), "near-components")
-    for each in (1, None):  # a few partners of each set first, then all that are left
+    for each in (1, None):
         open_pairs = stored(remaining_candidates(groups, sets, parts, each), "near-pairs")
         if not open_pairs.take(1):
             break
-        parts = stored(merged(parts, similar_pairs(documents, open_pairs)), "near-components")
+        parts = stored(merged(parts, similar_pairs(documents, open_pairs.where("b is not null"))), "near-components")
+        groups = groups.join(open_pairs.where("b is null").select(F.col("a").alias("shingle")), "shingle", "left_semi")
     found = facts.where("bucket is null").select("doc_id", "set", "size").join(parts.withColumnRenamed("node", "set"), "set", "left")
     found = found.withColumn("component", F.coalesce("component", "set"))
     least = found.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
