@@ -334,8 +334,7 @@ def provision_accounts(
 
 def deletable_accounts(accounts: DataFrame, txns: DataFrame, logs: DataFrame) -> DataFrame:
     """Whether each account could be deleted: blocked by any transaction, then any audit row."""
-    t = distinct_by(txns, "id")
-    in_txn = t.select(F.col("from_account_id").alias("id")).unionByName(t.select(F.col("to_account_id").alias("id"))).where(
+    in_txn = txns.select(F.col("from_account_id").alias("id")).unionByName(txns.select(F.col("to_account_id").alias("id"))).where(
         F.col("id").isNotNull()).distinct().withColumn("_t", F.lit(True))
     in_log = logs.select(F.col("from_account_id").alias("id")).unionByName(logs.select(F.col("to_account_id").alias("id"))).where(
         F.col("id").isNotNull()).distinct().withColumn("_l", F.lit(True))
@@ -424,8 +423,8 @@ def finalize_transactions(txns: DataFrame, outcomes: DataFrame, key: str = "tran
 # ---------------------------------------------------------------- sessions
 
 
-def session_state(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Sessions after OPEN, TOUCH and EXTEND events applied in (event_ts, seq) order.
+def _session_effects(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """What OPEN, TOUCH and EXTEND events, applied in (event_ts, seq) order, set per token.
 
     Because an event's effect depends only on whether the token exists before it, the fold reduces
     to per-token aggregates: the creation point (the sessions row, else the first OPEN), the last
@@ -456,9 +455,15 @@ def session_state(events: DataFrame, sessions: DataFrame) -> DataFrame:
         count_if(F.col("_applied_as").isNotNull()).alias("events_applied"),
         F.max(F.col("_applied_as") == "CREATE").alias("_made"),
     )
+    return agg.where(F.col("events_applied") > 0)
+
+
+def session_state(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Sessions with at least one applied event, after all events. A token on several rows is shown by
+    the row with the smallest id."""
     made = F.coalesce(F.col("_made"), F.lit(False))
     created_at = F.when(made, F.col("_open.event_ts")).otherwise(F.col("_row.created_at"))
-    return agg.where(F.col("events_applied") > 0).select(
+    return _session_effects(events, sessions).select(
         "session_token",
         F.when(made, F.col("_open.user_id")).otherwise(F.col("_row.user_id")).alias("user_id"),
         created_at.alias("created_at"),
@@ -486,14 +491,15 @@ def ignored_session_events(events: DataFrame, sessions: DataFrame) -> DataFrame:
     return e.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*events.columns, "reason")
 
 
-def merge_session_state(sessions: DataFrame, state: DataFrame) -> DataFrame:
-    """The sessions table with the new state merged in; opened sessions get new ids."""
-    upd = state.select("session_token", F.col("expires_at").alias("_exp"), F.col("last_accessed_at").alias("_acc"))
-    merged = sessions.join(upd, "session_token", "left").select(
+def next_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The sessions table after the events: every row of a token takes the expiry and last access that
+    events set and keeps the rest; opened sessions get new ids."""
+    changes = _session_effects(events, sessions).select("session_token", "_extend", "_touch")
+    merged = sessions.join(changes, "session_token", "left").select(
         "id", "user_id", "session_token", "created_at",
-        F.coalesce("_exp", "expires_at").alias("expires_at"), F.coalesce("_acc", "last_accessed_at").alias("last_accessed_at"),
+        F.coalesce("_extend", "expires_at").alias("expires_at"), F.coalesce("_touch", "last_accessed_at").alias("last_accessed_at"),
     )
-    opened = state.join(sessions.select("session_token"), "session_token", "left_anti").withColumn(
+    opened = session_state(events, sessions).join(sessions.select("session_token"), "session_token", "left_anti").withColumn(
         "_ord", F.unix_micros(F.col("created_at").cast("timestamp"))
     )
     base = sessions.select(F.coalesce(F.max("id"), F.lit(0))).scalar()

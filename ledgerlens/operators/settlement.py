@@ -11,7 +11,7 @@ account folds its legs in ``seq`` order, taking credits from the previous round'
 deciding its own debits. A decision depends only on smaller ``seq``, so the fixed point is unique,
 equals serial execution, and is reached in as many rounds as the longest chain of funding. Each
 round is one shuffle of legs by account and a streaming fold (no account is held as a whole group);
-its result is cached, and every few rounds checkpointed to cut lineage. The rounds are capped and an unconverged run raises.
+its result is cached, and every few rounds checkpointed to cut lineage.
 """
 
 from __future__ import annotations

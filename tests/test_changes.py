@@ -3,13 +3,16 @@ set operation."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from decimal import Decimal
 
 import pandas as pd
 import pytest
 
+from ledgerlens.operators import changes as C
 from ledgerlens.plans import change_jobs as J
+from ledgerlens.sources.tables import Tables
 from tests.compare import assert_same, duckdb_over
 
 
@@ -150,3 +153,47 @@ def test_open_accounts_ids_dense_and_new(spark, sf_dir):
     acc = sorted((r.seq, r.account_id) for r in rows if r.accepted)
     assert [a for _, a in acc] == ids
     assert all(r.account_number == f"ACC{r.account_id:012d}" for r in rows if r.accepted)
+
+
+def test_session_events_change_only_what_they_set(spark):
+    """Session rows and events are made up for the test."""
+    def at(hour):
+        return dt.datetime(2026, 1, 1, hour)
+
+    sessions = spark.createDataFrame(
+        [(1, 7, "shared", at(0), at(10), at(1)), (2, 8, "shared", at(0), at(20), at(2)), (3, 9, "quiet", at(0), at(9), at(3))],
+        "id long, user_id long, session_token string, created_at timestamp_ntz, expires_at timestamp_ntz, last_accessed_at timestamp_ntz")
+    events = spark.createDataFrame(
+        [(1, "shared", 7, "TOUCH", None, at(5)), (2, "new", 5, "TOUCH", None, at(3)), (3, "new", 5, "OPEN", None, at(4)),
+         (4, "new", 5, "EXTEND", 3600, at(6)), (5, "quiet", 9, "EXTEND", None, at(6))],
+        "seq long, session_token string, user_id long, kind string, seconds long, event_ts timestamp_ntz")
+    rows = {r.id: tuple(r)[1:] for r in C.next_sessions(events, sessions).collect()}
+    assert rows == {
+        1: (7, "shared", at(0), at(10), at(5)), 2: (8, "shared", at(0), at(20), at(5)), 3: (9, "quiet", at(0), at(9), at(3)),
+        4: (5, "new", at(4), at(7), at(4)),
+    }
+    ignored = {r.seq: r.reason for r in C.ignored_session_events(events, sessions).collect()}
+    assert ignored == {2: "unknown_session", 5: "missing_seconds"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_next_accounts_carry_the_accepted_requests(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    t = Tables(spark, root)
+    before = {r.id: r for r in t.accounts.collect()}
+    requests = {r.seq: r for r in t.ledger_requests.collect()}
+    accepted = [r for r in J.apply_withdrawal_requests(spark, root).collect() if r.accepted]
+    balance, version = {i: r.balance for i, r in before.items()}, {i: r.version for i, r in before.items()}
+    for r in accepted:
+        balance[requests[r.seq].account_id] -= requests[r.seq].amount
+        version[requests[r.seq].account_id] += 1
+    after = C.next_accounts_after_withdrawals(J.apply_withdrawal_requests(spark, root), t.ledger_requests, t.accounts).collect()
+    assert {r.id: (r.balance, r.version) for r in after} == {i: (balance[i], version[i]) for i in before}
+
+    credited = C.next_accounts_after_credits(J.apply_credit_requests(spark, root), t.ledger_requests, t.accounts).collect()
+    balance, version = {i: r.balance for i, r in before.items()}, {i: r.version for i, r in before.items()}
+    for r in requests.values():
+        if r.kind == "CREDIT" and r.amount and r.amount > 0 and r.account_id in before:
+            balance[r.account_id] += r.amount
+            version[r.account_id] += 1
+    assert {r.id: (r.balance, r.version) for r in credited} == {i: (balance[i], version[i]) for i in before}
