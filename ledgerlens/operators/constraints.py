@@ -109,16 +109,16 @@ UNIQUE_KEYS = [
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Values of a primary or unique key held by two or more distinct rows (exact comparison;
-    identical repeated rows count once)."""
+    identical repeated rows count once). Values are counted first; ids are gathered for repeated ones only."""
     parts = []
     distinct_tables = {t: tables[t].distinct() for t in {t for t, _ in UNIQUE_KEYS}}
     for table, column in UNIQUE_KEYS:
-        df = distinct_tables[table]
+        held = distinct_tables[table].where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("value"), "id")
+        repeated = held.groupBy("value").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
         parts.append(
-            df.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("rows"), F.array_sort(F.collect_list("id")).alias("_ids"))
-            .where(F.col("rows") >= 2)
+            held.join(repeated, "value")
+            .groupBy("value", "rows")
+            .agg(F.array_sort(F.collect_list("id")).alias("_ids"))
             .select(
                 F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "rows",
                 F.element_at("_ids", 1).alias("first_id"), F.slice("_ids", 2, F.size("_ids")).alias("duplicate_ids"),

@@ -60,7 +60,7 @@ def ingest_ledger_tables(spark: SparkSession, source_dir: str, target_dir: str)
     for name, df in clean.items():
         if name in DAY_LAYOUT:
             ts, key = DAY_LAYOUT[name]
-            df = df.withColumn("day", F.to_date(ts)).repartition("day").sortWithinPartitions(key, ts)
+            df = df.withColumn("day", F.to_date(ts)).repartitionByRange("day", key).sortWithinPartitions("day", key, ts)
             df.write.mode("overwrite").partitionBy("day").parquet(f"{target_dir}/{name}")
         else:
             df.write.mode("overwrite").parquet(f"{target_dir}/{name}")
@@ -116,7 +116,7 @@ def ingest_telemetry(spark: SparkSession, source_dir: str, target_dir: str) -> D
     tables = {n: read_table(spark, source_dir, n) for n in TELEMETRY_TIME}
     clean, bad, summary = telemetry_ingest(tables)
     for name, df in clean.items():
-        (df.withColumn("day", F.to_date(TELEMETRY_TIME[name])).repartition("day").write.mode("overwrite")
+        (df.withColumn("day", F.to_date(TELEMETRY_TIME[name])).repartitionByRange("day", TELEMETRY_TIME[name]).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{target_dir}/{name}"))
         bad[name].write.mode("overwrite").parquet(f"{target_dir}/_quarantine/{name}")
     return summary

@@ -6,8 +6,12 @@ import os
 
 import pytest
 
+from ledgerlens.operators import constraints as C
 from ledgerlens.operators import integrity_sql as S
 from ledgerlens.plans import integrity_jobs as J
+from ledgerlens.sources import ingest as I
+from ledgerlens.sources.schemas import LEDGER_TABLES
+from ledgerlens.sources.tables import Tables
 from tests.compare import assert_same, duckdb_over
 
 CASES = [
@@ -36,3 +40,26 @@ def test_report_and_unique_run(spark, sf_dir):
     assert all(r.rows >= 2 and len(r.duplicate_ids) == r.rows - 1 for r in uniq)
     conform = J.conform_rows(spark, sf_dir)
     assert conform.where("problem = 'missing_number'").count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unique_keys_equal_a_plain_count(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    tables = {n: Tables(spark, root).table(n) for n in LEDGER_TABLES}
+    expected = {}
+    for table, column in C.UNIQUE_KEYS:
+        held = {}
+        for row in {tuple(r) for r in tables[table].collect()}:
+            value = row[tables[table].columns.index(column)]
+            if value is not None:
+                held.setdefault(str(value), []).append(row[tables[table].columns.index("id")])
+        expected |= {(table, column, v): sorted(ids) for v, ids in held.items() if len(ids) > 1}
+    got = {(r.table_name, r.column_name, r.value): [r.first_id, *r.duplicate_ids] for r in C.check_unique(tables).collect()}
+    assert got == expected
+
+
+def test_loaded_tables_hold_what_the_summary_says(spark, data_root, scratch):
+    root = os.path.join(data_root, "odd")
+    for load in (I.ingest_ledger_tables, I.ingest_telemetry):
+        for r in load(spark, root, scratch).collect():
+            assert spark.read.parquet(f"{scratch}/{r.table_name}").count() == r.rows_loaded, r.table_name
