@@ -147,6 +147,13 @@ def test_raking_meets_the_targets(spark, empty):
     assert mixing.mixing_plan(empty).collect() == []
 
 
+def test_rare_sources_do_not_shrink_the_sample(spark):
+    rows = [(i, "word " * 99 + str(i), "en", "rare" if i == 0 else f"s{i % 2}", None) for i in range(3000)]
+    plan = mixing.mixing_plan(spark.createDataFrame(rows, DOCUMENTS)).toPandas().set_index("doc_id")
+    assert plan.mix_probability[0] == 1 and np.allclose(plan.mix_probability[1:], 1499 / 2999, atol=1e-3)
+    assert abs(plan.sampled.mean() - 0.5) < 0.05
+
+
 @pytest.mark.parametrize("frequent", [5, 400_000])
 def test_likelihoods(spark, empty, frequent):
     rng = random.Random(2)
