@@ -27,6 +27,8 @@ from ledgerlens.llm.batches import Remembered, slices, texts_of, with_scores
 WORD = re.compile(r"[^\W_]+")
 SAMPLE = 4000  # labelled documents of either class to learn from, at most
 TERMS = 20_000  # candidate terms, at most
+SURPRISE = 20.0  # log-likelihood ratio of a term, at least
+PRECISION = 0.9  # share of toxic texts among those with a term, at least, if both classes were of one size
 WINDOW = 60  # characters on either side of a match
 QUOTED = re.compile("[\"“”«»„]")
 REPORTED = re.compile(r"\b(?:said|says|called|calls|quoted?|wrote|writes|word|term|dijo|dice|palabra|sagte|sagt|wort|dit|disait|mot)\b")
@@ -154,24 +156,23 @@ class Scorer:
         return (1 / (1 + np.exp(-np.clip(self.features(texts) @ np.array(self.model.weights), -30, 30))),)
 
 
-def prefixes(text: str, known: dict | None = None) -> set[str]:
+def prefixes(text: str) -> set[str]:
     """A text's distinct words, marked by a final ``$``, and their beginnings of 4 to 14 letters."""
     out = set()
     for w in set(WORD.findall(text.lower())):
-        for p in [w + "$", *(w[:n] for n in range(4, min(len(w), 14) + 1))]:
-            if known is None or p in known:
-                out.add(p)
+        out.add(w + "$")
+        out.update(w[:n] for n in range(4, min(len(w), 14) + 1))
     return out
 
 
-def document_counts(sample: DataFrame, known: dict | None = None) -> DataFrame:
+def document_counts(sample: DataFrame) -> DataFrame:
     """``term, n``: in how many texts of a bounded sample each prefix occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 seen: Counter = Counter()
                 for t in texts_of(part, "text"):
-                    seen.update(prefixes(t, known))
+                    seen.update(prefixes(t))
                 yield pa.RecordBatch.from_pydict({"term": list(seen), "n": list(seen.values())}, pa.schema([("term", pa.string()), ("n", pa.int64())]))
 
     return sample.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
@@ -184,7 +185,22 @@ def surprise(a: float, b: float, all_a: float, all_b: float) -> float:
     return 2 * sum(o * math.log(o / e) for o, e in cells if o > 0 and e > 0)
 
 
-def choose_terms(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int, least: float = 20.0, precision: float = 0.9) -> list[str]:
+def candidates(rows: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """``term, n, clean``: every prefix that ``choose_terms`` could take or compare, however few texts hold it.
+
+    Only those go that fail its tests whatever their other count: too rare to be surprising even if no
+    harmless text has them, or too common in harmless texts. Both limits leave room for the longer
+    prefixes, with seven tenths of the texts, that a stem is compared with.
+    """
+    enough = next((a for a in range(1, n_toxic + 1) if surprise(a, 0, n_toxic, n_clean) >= SURPRISE), n_toxic + 1)
+    toxic = document_counts(rows.where("toxic = 1")).where(F.col("n") >= 0.7 * enough)
+    clean = document_counts(rows.where("toxic = 0")).withColumnRenamed("n", "clean")
+    both = toxic.join(clean, "term", "left").fillna(0, ["clean"])
+    a, b = F.col("n") / n_toxic, (F.col("clean") + 0.5) / (n_clean + 1)
+    return both.where(a / (a + b) >= 0.7 * PRECISION)
+
+
+def choose_terms(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int, least: float = SURPRISE, precision: float = PRECISION) -> list[str]:
     """Words and stems that mark toxic texts, each as specific as the counts allow.
 
     A prefix is a stem if no longer one holds seven tenths of its texts; else the longer one stands.
@@ -243,10 +259,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
         sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
         if not sizes.get(0) or not sizes.get(1):
             return ToxicityModel()
-        least = max(3, sizes[1] // 100)
-        common = document_counts(rows.where("toxic = 1")).where(F.col("n") >= least).orderBy(F.desc("n"), "term").limit(TERMS)
-        toxic = {r.term: r.n for r in common.collect()}
-        clean = {r.term: r.n for r in document_counts(rows.where("toxic = 0"), toxic).collect()}
+        found = candidates(rows, sizes[1], sizes[0]).orderBy(F.desc("n"), "term").limit(TERMS).collect()
+        toxic, clean = {r.term: r.n for r in found}, {r.term: r.clean for r in found}
         terms = choose_terms(toxic, clean, sizes[1], sizes[0])
         model = ToxicityModel(terms, harmless_words(rows.where("toxic = 0"), terms))
 

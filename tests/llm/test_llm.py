@@ -226,6 +226,14 @@ def test_toxicity_of_held_out_texts(spark, empty):
     assert toxicity.score_toxicity(table, toxicity.fit_toxicity(empty, labelled)).where("toxicity >= 0.5").count() == 0
 
 
+def test_rare_languages_have_toxic_terms(spark):
+    words = ["blockhead"] * 2980 + ["cornichon"] * 20 + ["day"] * 2900 + ["jour"] * 100
+    texts = [f"a{i} {w} b{i}" for i, w in enumerate(words)]
+    labels = spark.createDataFrame([(i, int(i < 3000)) for i in range(6000)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(documents(spark, texts), labels)
+    assert any("cornichon".startswith(t.rstrip("*")) for t in model.terms)
+
+
 def test_misspellings_and_quotation():
     lexicon = toxicity.Lexicon(["idiot", "scoundr*"])
     assert [lexicon.match(w) for w in ("idiot", "idoit", "idio", "iidiot", "idiots", "adiot", "scoundrels", "idle", "")] == [1, 0, 0.6, 0.6, 0.6, 0, 1, 0, 0]
