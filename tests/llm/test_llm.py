@@ -207,6 +207,16 @@ def test_quality_keeps_prose(spark, empty):
     assert quality.judge_quality(empty, labels).collect() == []
 
 
+def test_junk_within_the_range_of_short_texts_is_rejected(spark):
+    rng = random.Random(12)
+    good = [prose(rng, ["the", "an", "or", "is"], 150) for _ in range(600)]
+    short = ["xq", "zzj", "kwv", "qqx"] * 10
+    junk = [" ".join(w if rng.random() < 0.7 else "#%" for w in prose(rng, ["the", "an", "or", "is"], 150).split(" ")) for _ in range(60)]
+    labels = spark.createDataFrame([(i, int(i < 640)) for i in range(0, 680)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(documents(spark, good + short + junk), labels).collect()}
+    assert not any(kept[i] for i in range(640, 700)) and sum(kept[i] for i in range(640)) > 600
+
+
 def test_toxicity_of_held_out_texts(spark, empty):
     rng, texts, labels = random.Random(9), [], []
     for i in range(300):
