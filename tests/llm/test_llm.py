@@ -171,6 +171,13 @@ def test_likelihoods(spark, empty, frequent):
     assert markov.score_texts(empty, F.lit(False)).collect() == []
 
 
+def test_first_training_rounds_read_every_text(spark, monkeypatch):
+    monkeypatch.setattr(markov, "LEAST_TEXTS", 20)
+    table = documents(spark, [f"text {i}" for i in range(300)])
+    read = [{r.doc_id for r in part.select("doc_id").collect()} for part in markov.training_slices(table)]
+    assert len(read) == markov.ROUNDS and set().union(*read) == set(range(300)) and sum(map(len, read)) == 300
+
+
 def test_forward_recursion_equals_all_paths():
     rng = np.random.default_rng(4)
     model = markov.Markov(*(x / x.sum(-1, keepdims=True) for x in (rng.random(2), rng.random((2, 2)))), rng.random((3, 2)))
