@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_pairs, exact_copies, languages, markov, mixing, near_copies, pivot_index, quality, token_counts, toxicity
+from ledgerlens.llm import byte_pairs, exact_copies, languages, markov, mixing, near_copies, part_codes, pivot_index, quality, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,7 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def score_document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of fold 2 of 7 are held out of learning."""
     return markov.score_texts(table(spark, folder, "documents"), fold(7) == 2)
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return part_codes.compress_vectors(table(spark, folder, "embeddings"))
