@@ -1,223 +1,63 @@
-"""Bulk settlement of transfer requests with exact serial semantics.
-
-Requests apply one at a time in ``seq`` order: a transfer is rejected for a static reason (amount,
-unknown or equal accounts, over the cap) or, given the balances left by every earlier accepted
-request, for insufficient funds or for breaking the source type's minimum balance. Earlier credits
-fund later debits, so a running sum is wrong after the first reject.
-
-Splitting by connected component does not scale (one component holds nearly everything), so the
-decisions are found as a fixed point. Start with every valid request accepted. In each round every
-account folds its legs in ``seq`` order, taking credits from the previous round's accepted set and
-deciding its own debits. A decision depends only on smaller ``seq``, so the fixed point is unique,
-equals serial execution, and is reached in as many rounds as the longest chain of funding. Each
-round is one shuffle of legs by account and a streaming fold (no account is held as a whole group);
-its result is cached, and every few rounds checkpointed to cut lineage.
+"""Bulk settlement of transfer requests, and what an accepted one leaves behind.
+
+Transfers are applied in ``seq`` order by the pass over all request kinds (``ledger_pass``), so earlier credits fund
+later debits. Each accepted one becomes a COMPLETED transaction with an INITIATED and a COMPLETED audit row. New ids
+follow from the request's ``seq``, so a repeated run makes the same rows.
 """
 
 from __future__ import annotations
 
-from itertools import count
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.exprs import uuid_from_key
-from ledgerlens.functions.folds import fold_sorted, from_cents, to_cents
-from ledgerlens.sources.schemas import MONEY
-
-DEFAULT_CAP = "1000000.00"
-
-LEG_SCHEMA = "seq long, account_id long, is_debit boolean, accepted boolean, prev_ok boolean, after_c long"
-
-
-def transfer_requests(requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("kind") == "TRANSFER").select(
-        "seq", F.col("account_id").alias("from_account_id"), F.col("counter_account_id").alias("to_account_id"),
-        "amount", "correlation_id", "requested_at",
-    )
-
-
-def static_reasons(transfers: DataFrame, accounts: DataFrame, cap: str = DEFAULT_CAP) -> DataFrame:
-    """Transfers with the first reason that does not depend on balances, or null."""
-    ids = accounts.select(F.col("id")).distinct()
-    j = transfers.join(ids.select(F.col("id").alias("from_account_id"), F.lit(True).alias("_src")), "from_account_id", "left").join(
-        ids.select(F.col("id").alias("to_account_id"), F.lit(True).alias("_dst")), "to_account_id", "left"
-    )
-    reason = (
-        F.when(F.col("amount").isNull() | (F.col("amount") <= 0), F.lit("invalid_amount"))
-        .when(F.col("_src").isNull(), F.lit("no_source"))
-        .when(F.col("_dst").isNull(), F.lit("no_destination"))
-        .when(F.col("from_account_id") == F.col("to_account_id"), F.lit("same_account"))
-        .when(F.col("amount") > F.lit(cap).cast(MONEY), F.lit("over_cap"))
-    )
-    return j.withColumn("static_reason", reason).drop("_src", "_dst")
-
-
-def _settle_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cur, bal = None, 0
-    for pdf in batches:
-        n = len(pdf)
-        acc = pdf["account_id"].to_numpy()
-        amt = pdf["amount_c"].to_numpy(dtype="int64")
-        debit = pdf["is_debit"].to_numpy(dtype=bool)
-        credit_ok = pdf["credit_ok"].fillna(False).to_numpy(dtype=bool)
-        start = pdf["start_c"].to_numpy(dtype="int64")
-        minb = pdf["min_c"].to_numpy(dtype="int64")
-        accepted = np.zeros(n, dtype=bool)
-        after = np.zeros(n, dtype="int64")
-        for i in range(n):
-            if acc[i] != cur:
-                cur, bal = acc[i], int(start[i])
-            if debit[i]:
-                a = int(amt[i])
-                if bal >= a and bal - a >= minb[i]:
-                    bal -= a
-                    accepted[i] = True
-            elif credit_ok[i]:
-                bal += int(amt[i])
-                accepted[i] = True
-            after[i] = bal
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "account_id": acc, "is_debit": debit, "accepted": accepted,
-                            "prev_ok": credit_ok, "after_c": after})
-
-
-@dataclass
-class Settlement:
-    """Decisions per TRANSFER request and the final per-leg balances."""
-
-    decisions: DataFrame
-    legs: DataFrame
-    rounds: int
-
-
-def settle(requests: DataFrame, accounts: DataFrame, account_types: DataFrame, cap: str = DEFAULT_CAP,
-           balances: DataFrame | None = None, checkpoint_every: int = 4) -> Settlement:
-    """Settle all TRANSFER requests. ``balances`` (account_id, balance) overrides the starting balances,
-    as when a stream carries them from one micro-batch to the next."""
-    transfers = static_reasons(transfer_requests(requests), accounts, cap)
-    start = accounts.select(F.col("id").alias("account_id"), "balance", "account_type_id")
-    if balances is not None:
-        start = start.join(balances.select("account_id", F.col("balance").alias("_carried")), "account_id", "left").withColumn(
-            "balance", F.coalesce("_carried", "balance")
-        ).drop("_carried")
-    types = F.broadcast(account_types.select(F.col("id").alias("account_type_id"), "min_balance"))
-    acc = start.join(types, "account_type_id", "left").select(
-        "account_id", to_cents("balance").alias("start_c"),
-        (F.coalesce(F.col("min_balance"), F.lit(0).cast(MONEY)) * 100).cast("long").alias("min_c"),
-    ).dropDuplicates(["account_id"])
-    valid = transfers.where(F.col("static_reason").isNull()).select("seq", "from_account_id", "to_account_id", to_cents("amount").alias("amount_c"))
-    legs = (
-        valid.select("seq", F.col("from_account_id").alias("account_id"), "amount_c", F.lit(True).alias("is_debit"))
-        .unionByName(valid.select("seq", F.col("to_account_id").alias("account_id"), "amount_c", F.lit(False).alias("is_debit")))
-        .join(acc, "account_id")
-    )
-    legs = _materialize(legs, reliable=True)
-    accepted = valid.select("seq", F.lit(True).alias("credit_ok"))
-    previous = None
-    # Every round settles at least one more request for good, so the loop ends.
-    for rnd in count(1):
-        folded = fold_sorted(legs.join(accepted, "seq", "left"), "account_id", ["seq"], _settle_step, LEG_SCHEMA)
-        folded = _materialize(folded, reliable=rnd % checkpoint_every == 0)
-        # A debit leg carries the previous round's decision on its own request, so a change shows
-        # up without another join.
-        changed = folded.where(F.col("is_debit") & (F.col("accepted") != F.col("prev_ok"))).limit(1).count()
-        nxt = folded.where("is_debit").select("seq", F.col("accepted").alias("credit_ok"))
-        if previous is not None:
-            previous.unpersist()
-        previous, accepted = folded, nxt
-        if changed == 0:
-            break
-    debit = folded.where("is_debit").select("seq", "accepted", F.col("after_c").alias("_bal_c"))
-    credit = folded.where(~F.col("is_debit")).select("seq", F.col("after_c").alias("_to_c"))
-    reason = (
-        F.when(F.col("accepted"), F.lit(None).cast("string"))
-        .when(F.col("_bal_c") < F.col("amount_c"), F.lit("insufficient_funds"))
-        .otherwise(F.lit("below_minimum"))
-    )
-    decided = debit.join(credit, "seq").join(valid.select("seq", "amount_c"), "seq").select(
-        "seq", "accepted", reason.alias("reason"),
-        F.when(F.col("accepted"), from_cents("_bal_c")).alias("from_balance_after"),
-        F.when(F.col("accepted"), from_cents("_to_c")).alias("to_balance_after"),
-    )
-    static = transfers.where(F.col("static_reason").isNotNull()).select(
-        "seq", F.lit(False).alias("accepted"), F.col("static_reason").alias("reason"),
-        F.lit(None).cast(MONEY).alias("from_balance_after"), F.lit(None).cast(MONEY).alias("to_balance_after"),
-    )
-    return Settlement(decisions=decided.unionByName(static), legs=folded, rounds=rnd)
-
-
-def _materialize(df: DataFrame, reliable: bool) -> DataFrame:
-    """Keep a round's result for the next round. Every few rounds the lineage is cut through a
-    reliable checkpoint in spark.checkpoint.dir; in between the result is cached, and a lost cached
-    block is recomputed from the short lineage since the last checkpoint."""
-    if reliable and df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()
+from ledgerlens.functions.exprs import uuid_from_key, valid_uuid
+from ledgerlens.operators.ledger_pass import DEFAULT_CAP, LedgerPass, apply_requests, next_accounts
+from ledgerlens.sources.versions import publish
+
+
+def settle(requests: DataFrame, accounts: DataFrame, account_types: DataFrame, cap: str = DEFAULT_CAP) -> LedgerPass:
+    """Apply the requests of kind TRANSFER alone."""
+    return apply_requests(requests.where(F.col("kind") == "TRANSFER"), accounts, account_types, cap)
+
+
+def transfer_decisions(result: LedgerPass) -> DataFrame:
+    return result.decisions.where(F.col("kind") == "TRANSFER").select(
+        "seq", "accepted", "reason", F.col("balance_after").alias("from_balance_after"), F.col("other_balance_after").alias("to_balance_after"))
 
 
 def settle_transfer_requests(requests: DataFrame, accounts: DataFrame, account_types: DataFrame, cap: str = DEFAULT_CAP) -> DataFrame:
-    return settle(requests, accounts, account_types, cap).decisions
-
-
-# ---------------------------------------------------------------- outputs of a settlement
-
-
-def next_accounts(result: Settlement, requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Accounts with new balances, version + 1 per accepted leg and updated_at of the last request."""
-    legs = result.legs.where("accepted").join(requests.select("seq", "requested_at"), "seq")
-    last = legs.groupBy("account_id").agg(
-        F.max_by("after_c", "seq").alias("_c"), F.count(F.lit(1)).alias("_n"), F.max("requested_at").alias("_at")
-    )
-    j = accounts.join(last.withColumnRenamed("account_id", "id"), "id", "left")
-    changed = F.col("_n").isNotNull()
-    replaced = {
-        "balance": F.when(changed, from_cents("_c")).otherwise(F.col("balance")),
-        "version": F.when(changed, F.col("version") + F.col("_n")).otherwise(F.col("version")),
-        "updated_at": F.when(changed, F.col("_at")).otherwise(F.col("updated_at")),
-    }
-    return j.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in accounts.columns])
-
-
-def new_transactions(result: Settlement, requests: DataFrame, first_id: DataFrame) -> DataFrame:
-    """One COMPLETED TRANSFER per accepted request; ids are ``first_id`` + seq offset so reruns agree.
-    A request without a valid correlation id gets one derived from its seq."""
-    base = first_id.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    acc = result.decisions.where("accepted").join(transfer_requests(requests), "seq")
-    corr = F.when(F.col("correlation_id").rlike(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"),
-                  F.col("correlation_id")).otherwise(uuid_from_key(F.col("seq")))
-    return acc.select(
-        (base + F.col("seq")).cast("long").alias("id"), "from_account_id", "to_account_id", "amount",
-        F.lit("TRANSFER").alias("transaction_type"), F.lit("COMPLETED").alias("status"), corr.alias("correlation_id"),
-        F.lit(None).cast("string").alias("error_message"), F.col("requested_at").alias("created_at"),
-        F.col("requested_at").alias("completed_at"),
-    )
-
-
-def new_transfer_logs(transactions: DataFrame, first_id: DataFrame) -> DataFrame:
-    """An INITIATED and a COMPLETED audit row per new transaction, sharing its correlation id."""
-    base = first_id.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    steps = F.explode(F.array(F.struct(F.lit(0).alias("k"), F.lit("INITIATED").alias("status")),
-                              F.struct(F.lit(1).alias("k"), F.lit("COMPLETED").alias("status"))))
-    t = transactions.select(F.col("id").alias("transaction_id"), "from_account_id", "to_account_id", "amount", "correlation_id",
-                            "created_at", steps.alias("_s"))
-    return t.select(
-        (base + F.col("transaction_id") * 2 + F.col("_s.k")).cast("long").alias("id"), "transaction_id", "from_account_id",
-        "to_account_id", "amount", F.col("_s.status").alias("status"), "correlation_id", F.col("created_at").alias("logged_at"),
-    )
-
-
-def write_settlement(result: Settlement, requests: DataFrame, accounts: DataFrame, transactions: DataFrame,
-                     logs: DataFrame, out_dir: str) -> int:
-    """Write next accounts, new transactions, appended audit rows and rejects under ``out_dir``
-    (each to its own path, overwritten, so a rerun is idempotent). Returns the appended log count."""
-    txns = new_transactions(result, requests, transactions)
-    new_logs = new_transfer_logs(txns, logs)
-    next_accounts(result, requests, accounts).write.mode("overwrite").parquet(f"{out_dir}/accounts")
-    txns.write.mode("overwrite").parquet(f"{out_dir}/transactions")
-    new_logs.write.mode("overwrite").parquet(f"{out_dir}/transfer_logs")
-    result.decisions.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    return requests.sparkSession.read.parquet(f"{out_dir}/transfer_logs").count()
+    return transfer_decisions(settle(requests, accounts, account_types, cap))
+
+
+def largest_id(table: DataFrame) -> int:
+    return table.agg(F.max("id")).first()[0] or 0
+
+
+def new_transactions(accepted: DataFrame, requests: DataFrame, first_id: int) -> DataFrame:
+    """One COMPLETED transfer for each ``seq`` of ``accepted``, with ids from ``first_id`` on.
+
+    A request without a valid correlation id gets one derived from its ``seq``.
+    """
+    correlation = F.when(F.coalesce(valid_uuid("correlation_id"), F.lit(False)), F.col("correlation_id")).otherwise(uuid_from_key(F.col("seq")))
+    return requests.where(F.col("kind") == "TRANSFER").join(accepted.select("seq"), "seq").select(
+        (F.lit(first_id) + F.col("seq")).cast("long").alias("id"), F.col("account_id").alias("from_account_id"), F.col("counter_account_id").alias("to_account_id"),
+        "amount", F.lit("TRANSFER").alias("transaction_type"), F.lit("COMPLETED").alias("status"), correlation.alias("correlation_id"),
+        F.lit(None).cast("string").alias("error_message"), F.col("requested_at").alias("created_at"), F.col("requested_at").alias("completed_at"))
+
+
+def new_transfer_logs(transactions: DataFrame, first_id: int) -> DataFrame:
+    """An INITIATED and a COMPLETED audit row for each new transaction, with its correlation id."""
+    steps = F.posexplode(F.array(F.lit("INITIATED"), F.lit("COMPLETED"))).alias("step", "log_status")
+    return transactions.select("*", steps).select(
+        (F.lit(first_id) + F.col("id") * 2 + F.col("step")).cast("long").alias("id"), F.col("id").alias("transaction_id"), "from_account_id", "to_account_id",
+        "amount", F.col("log_status").alias("status"), "correlation_id", F.col("created_at").alias("logged_at"))
+
+
+def write_settlement(result: LedgerPass, requests: DataFrame, accounts: DataFrame, transactions: DataFrame, logs: DataFrame, folder: str) -> int:
+    """Publish the next accounts, the new transactions, audit rows and rejects; returns the number of audit rows."""
+    decisions = transfer_decisions(result)
+    new = new_transactions(decisions.where("accepted"), requests, largest_id(transactions))
+    written = publish(folder, {
+        "accounts": next_accounts(accounts, result.touched), "transactions": new, "transfer_logs": new_transfer_logs(new, largest_id(logs)),
+        "rejected": decisions.where("not accepted").select("seq", "reason")})
+    return written["transfer_logs"].count()

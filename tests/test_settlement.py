@@ -10,6 +10,7 @@ import pytest
 
 from ledgerlens.operators import settlement as M
 from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.versions import current_version, read_version
 
 CAP = Decimal("1000000.00")
 
@@ -64,7 +65,8 @@ def test_outputs_conserve_money(spark, sf_dir, scratch):
     n_logs = M.write_settlement(result, t.ledger_requests, t.accounts, t.transactions, t.transfer_logs, scratch)
     accepted = result.decisions.where("accepted").count()
     assert n_logs == 2 * accepted
+    written = current_version(spark, scratch)
     before = t.accounts.groupBy().sum("balance").collect()[0][0]
-    after = spark.read.parquet(f"{scratch}/accounts").groupBy().sum("balance").collect()[0][0]
+    after = read_version(spark, written, "accounts").groupBy().sum("balance").collect()[0][0]
     assert before == after
-    assert spark.read.parquet(f"{scratch}/transactions").count() == accepted
+    assert read_version(spark, written, "transactions").count() == accepted
