@@ -375,49 +375,28 @@ def delete_logs_by_correlation(logs: DataFrame, correlation_ids: DataFrame) -> t
 # ---------------------------------------------------------------- finalisation
 
 
-def audit_outcomes(logs: DataFrame) -> DataFrame:
-    """Final outcome of each transaction according to its audit trail: the latest COMPLETED or
-    FAILED row."""
-    final = logs.where(F.col("status").isin("COMPLETED", "FAILED"))
-    return final.groupBy("transaction_id").agg(
-        F.max_by(F.struct("status", "logged_at"), F.struct("logged_at", "id")).alias("_o")
-    ).select(
-        "transaction_id", F.col("_o.status").alias("outcome"), F.col("_o.logged_at").alias("at"),
-        F.when(F.col("_o.status") == "FAILED", F.lit("Transfer failed")).alias("message"),
-    )
-
-
-def call_outcomes(calls: DataFrame) -> DataFrame:
-    """Outcome of each request according to its last transfer-service call: success completes it,
-    failure fails it with the error type as message, a rejected call rolls it back."""
-    transfer = calls.where(F.col("service") == "transfer-service")
-    last = transfer.groupBy("correlation_id").agg(
-        F.max_by(F.struct("outcome", "event_ts", "duration_us", "error_type"), F.struct("event_ts", "call_id")).alias("_c")
-    )
-    outcome = F.when(F.col("_c.outcome") == "success", "COMPLETED").when(F.col("_c.outcome") == "failure", "FAILED").when(
-        F.col("_c.outcome") == "rejected", "ROLLED_BACK")
-    return last.select(
-        "correlation_id", outcome.alias("outcome"),
-        (F.col("_c.event_ts") + F.make_dt_interval(secs=F.col("_c.duration_us") / F.lit(1_000_000))).alias("at"),
-        F.when(F.col("_c.outcome") == "failure", F.coalesce(F.col("_c.error_type"), F.lit("Transfer failed"))).alias("message"),
-    )
-
-
-def finalize_transactions(txns: DataFrame, outcomes: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """Pending transactions given a final status (COMPLETED, FAILED or ROLLED_BACK) and completion
-    time from their outcome; FAILED also records the message. Outcomes match on ``key``, the
-    transaction id or the correlation id (then every pending transaction of the request is set).
-    One row per finalised transaction."""
-    pending = distinct_by(txns.where(F.col("status") == "PENDING"), "id")
-    o = outcomes.where(F.col("outcome").isin("COMPLETED", "FAILED", "ROLLED_BACK"))
-    if key == "transaction_id":
-        o = o.withColumnRenamed("transaction_id", "id")
-        key = "id"
-    return pending.join(o, key).select(
-        F.col("id").alias("transaction_id"), F.col("status").alias("previous_status"), F.col("outcome").alias("status"),
-        F.col("at").alias("completed_at"),
-        F.when(F.col("outcome") == "FAILED", F.coalesce(F.col("message"), F.col("error_message"))).otherwise(F.col("error_message")).alias("error_message"),
-    )
+def finalize_transactions(txns: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each pending transaction with its final status, completion time and message.
+
+    The last transfer-service call with its correlation id (in any case) decides: success completes the transaction,
+    failure fails it with the error type as message, a rejected call rolls it back. Without one it stays pending.
+    """
+    pending = distinct_by(txns.where(F.col("status") == "PENDING"), "id").withColumn("_request", F.lower("correlation_id"))
+    last = F.max_by(F.struct("outcome", "event_ts", "error_type"), F.struct("event_ts", "call_id")).alias("_c")
+    calls = calls.where(F.col("service") == "transfer-service").groupBy(F.lower("correlation_id").alias("_request")).agg(last)
+    final = F.create_map(*[F.lit(x) for x in ("success", "COMPLETED", "failure", "FAILED", "rejected", "ROLLED_BACK")])
+    found = pending.join(calls, "_request", "left").withColumn("_final", F.try_element_at(final, F.coalesce("_c.outcome", F.lit(""))))
+    return found.select(
+        F.col("id").alias("transaction_id"), F.coalesce("_final", F.lit("PENDING")).alias("status"),
+        F.when(F.col("_final").isNotNull(), F.greatest("_c.event_ts", "created_at")).alias("completed_at"),
+        F.when(F.col("_final") == "FAILED", F.col("_c.error_type")).otherwise(F.col("error_message")).alias("error_message"))
+
+
+def next_transactions(txns: DataFrame, final: DataFrame) -> DataFrame:
+    """Transactions with the final states of ``finalize_transactions``; all other rows stay as they are."""
+    new = final.select(F.col("transaction_id").alias("id"), F.struct("status", "completed_at", "error_message").alias("_new"))
+    after = {c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in ("status", "completed_at", "error_message")}
+    return txns.join(new, "id", "left").select(*[after.get(c, F.col(c)) for c in txns.columns])
 
 
 # ---------------------------------------------------------------- sessions

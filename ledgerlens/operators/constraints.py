@@ -197,22 +197,17 @@ def integrity_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return rows.unionByName(fks).unionByName(mins.distinct()).unionByName(uniq.withColumn("_u", F.lit(True)), allowMissingColumns=True)
 
 
-def integrity_report(tables: dict[str, DataFrame], samples: int = 5) -> DataFrame:
+def integrity_report(violations: DataFrame, samples: int = 5) -> DataFrame:
     """Violations per (table, constraint) with the smallest offending row ids. Unique-key breaks
     count once per surplus row; the other checks count distinct offending rows."""
-    v = integrity_violations(tables)
-    counted = v.groupBy("table_name", "constraint_name").agg(
+    ids = F.slice(F.array_sort(F.collect_set("row_id")), 1, samples)
+    counted = violations.groupBy("table_name", "constraint_name").agg(
         F.when(F.max("_u"), F.count(F.lit(1))).otherwise(F.count_distinct("row_id")).alias("violations")
     )
-    w = Window.partitionBy("table_name", "constraint_name").orderBy("row_id")
-    smallest = (
-        v.select("table_name", "constraint_name", "row_id").distinct()
-        .withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= samples)
-        .groupBy("table_name", "constraint_name")
-        .agg(F.array_sort(F.collect_list("row_id")).alias("sample_ids"))
-    )
-    return counted.join(smallest, ["table_name", "constraint_name"])
+    # The smallest ids of each task's share first, so that no task holds all of a table's violations.
+    first = Window.partitionBy("table_name", "constraint_name").orderBy("row_id")
+    smallest = violations.withColumn("_r", F.dense_rank().over(first)).where(F.col("_r") <= samples)
+    return counted.join(smallest.groupBy("table_name", "constraint_name").agg(ids.alias("sample_ids")), ["table_name", "constraint_name"])
 
 
 def enforce(report: DataFrame, constraints: list[str]) -> None:
@@ -223,10 +218,6 @@ def enforce(report: DataFrame, constraints: list[str]) -> None:
         raise ValueError(f"integrity constraints violated: {detail}")
 
 
-def write_violations(tables: dict[str, DataFrame], path: str) -> None:
-    integrity_violations(tables).write.mode("overwrite").partitionBy("table_name").parquet(path)
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

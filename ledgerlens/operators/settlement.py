@@ -33,12 +33,12 @@ def largest_id(table: DataFrame) -> int:
     return table.agg(F.max("id")).first()[0] or 0
 
 
-def new_transactions(accepted: DataFrame, requests: DataFrame, first_id: int) -> DataFrame:
+def new_transactions(accepted: DataFrame, requests: DataFrame, first_id: int, any_correlation_id: bool = False) -> DataFrame:
     """One COMPLETED transfer for each ``seq`` of ``accepted``, with ids from ``first_id`` on.
 
-    A request without a valid correlation id gets one derived from its ``seq``.
+    A request without a valid correlation id gets one derived from its ``seq``, unless ``any_correlation_id`` is set.
     """
-    correlation = F.when(F.coalesce(valid_uuid("correlation_id"), F.lit(False)), F.col("correlation_id")).otherwise(uuid_from_key(F.col("seq")))
+    correlation = F.when(F.lit(any_correlation_id) | F.coalesce(valid_uuid("correlation_id"), F.lit(False)), F.col("correlation_id")).otherwise(uuid_from_key(F.col("seq")))
     return requests.where(F.col("kind") == "TRANSFER").join(accepted.select("seq"), "seq").select(
         (F.lit(first_id) + F.col("seq")).cast("long").alias("id"), F.col("account_id").alias("from_account_id"), F.col("counter_account_id").alias("to_account_id"),
         "amount", F.lit("TRANSFER").alias("transaction_type"), F.lit("COMPLETED").alias("status"), correlation.alias("correlation_id"),

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import constraints as Q
 from ledgerlens.operators import reconcile as RC
+from ledgerlens.session import scratch_path
 from ledgerlens.sources.schemas import LEDGER_TABLES
 from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.versions import publish
 
 
 def _ledger(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -40,8 +42,13 @@ def classify_violations(spark: SparkSession, root: str) -> DataFrame:
     return Q.classify_violations(Tables(spark, root).transactions)
 
 
-def integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    return Q.integrity_report(_ledger(spark, root))
+def integrity_report(spark: SparkSession, root: str, out: str | None = None, required: tuple[str, ...] = ()) -> DataFrame:
+    """Violations per constraint; each offending row is published. Fails if one of the ``required`` constraints is broken."""
+    rows = publish(out or scratch_path(spark, "integrity"), {"violations": Q.integrity_violations(_ledger(spark, root))})["violations"]
+    report = Q.integrity_report(rows)
+    if required:
+        Q.enforce(report, list(required))
+    return report
 
 
 def verify_durable(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import ledger_reads as R
+from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import Tables
 
 
@@ -74,8 +75,12 @@ def range_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.range_summary(Tables(spark, root).transactions)
 
 
-def daily_volume(spark: SparkSession, root: str) -> DataFrame:
-    return R.daily_volume(Tables(spark, root).transactions)
+def daily_volume(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Also written by day to ``out``, where days without transactions here stay as they are."""
+    volume = R.daily_volume(Tables(spark, root).transactions)
+    path = out or scratch_path(spark, "daily-volume")
+    R.write_daily_volume(volume, path)
+    return volume
 
 
 def top_accounts_by_type(spark: SparkSession, root: str) -> DataFrame:

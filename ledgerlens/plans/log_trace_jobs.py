@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import logs as L
 from ledgerlens.operators import traces as X
+from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.versions import publish, written
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return L.log_records(Tables(spark, root).app_logs)
 
 
-def parse_app_logs(spark: SparkSession, root: str) -> DataFrame:
-    return _records(spark, root)
+def parse_app_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All records; they are also written by day, with junk lines and counts per layout beside them."""
+    folder = out or scratch_path(spark, "parsed-logs")
+    counts = L.write_parsed_logs(Tables(spark, root).app_logs, f"{folder}/records", f"{folder}/junk")
+    counts.write.mode("overwrite").parquet(f"{folder}/counts")
+    return spark.read.parquet(f"{folder}/records").drop("day")
 
 
 def request_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -65,8 +71,12 @@ def repeated_queries(spark: SparkSession, root: str) -> DataFrame:
     return X.repeated_queries(Tables(spark, root).spans)
 
 
-def sample_traces(spark: SparkSession, root: str) -> DataFrame:
-    return X.sample_decisions(Tables(spark, root).spans)
+def sample_traces(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The decision on each trace; the spans of kept traces are published as ``spans``."""
+    spans = Tables(spark, root).spans
+    decisions = written(X.sample_decisions(spans), "trace-decisions")
+    publish(out or scratch_path(spark, "kept-traces"), {"spans": X.sampled_spans(spans, decisions)})
+    return decisions
 
 
 def investigate_failed_transfers(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Multi-step jobs: ingestion summaries, profiling, request normalisation, reconciliation after a
-settlement, the combined request pass and snapshot comparison."""
+"""Multi-step jobs: loading exports, profiling, request normalisation and settlement."""
 
 from __future__ import annotations
 
@@ -7,23 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import uuid_from_key, valid_uuid
-from ledgerlens.operators import changes as C
-from ledgerlens.operators import reconcile as RC
 from ledgerlens.operators import settlement as M
+from ledgerlens.session import scratch_path
 from ledgerlens.sources import ingest as I
-from ledgerlens.sources.schemas import LEDGER_TABLES
 from ledgerlens.sources.tables import Tables
 
 
-def ingest_ledger_tables(spark: SparkSession, root: str) -> DataFrame:
-    """What loading the ledger exports would do: rows read, repeats dropped, quarantined, loaded."""
-    t = Tables(spark, root)
-    return I.ledger_ingest({n: t.table(n) for n in LEDGER_TABLES})[2]
+def ingest_ledger_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the ledger exports into ``out``: rows read, repeats dropped, quarantined and loaded per table."""
+    return I.ingest_ledger_tables(spark, root, out or scratch_path(spark, "loaded-ledger"))
 
 
-def ingest_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return I.telemetry_ingest({n: t.table(n) for n in I.TELEMETRY_TIME})[2]
+def ingest_telemetry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return I.ingest_telemetry(spark, root, out or scratch_path(spark, "loaded-telemetry"))
 
 
 def normalize_correlation_ids(requests: DataFrame) -> DataFrame:
@@ -64,51 +59,9 @@ def approx_distinct_values(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct({n: t.table(n) for n in PROFILED})
 
 
-def reconcile_balances(spark: SparkSession, root: str) -> DataFrame:
-    """Settle the transfer requests, then check the resulting accounts against the opening ones and
-    the transactions the settlement wrote."""
+def settle_transfer_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decisions on all transfer requests; the next accounts, new transactions, audit rows and rejects are published."""
     t = Tables(spark, root)
     result = M.settle(t.ledger_requests, t.accounts, t.account_types)
-    closing = M.next_accounts(result, t.ledger_requests, t.accounts)
-    moves = M.new_transactions(result, t.ledger_requests, t.transactions)
-    return RC.reconcile_balances(t.accounts, closing, moves)
-
-
-def settle_transfer_requests(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return M.settle_transfer_requests(t.ledger_requests, t.accounts, t.account_types)
-
-
-def apply_ledger_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Decisions for every request kind, one row per request: seq, kind, accepted, reason.
-
-    Each kind is decided by its own operator against the stored ledger; effects across kinds (a
-    transfer funding a later withdrawal) are not carried between kinds in this pass."""
-    t = Tables(spark, root)
-    r, a, ty = t.ledger_requests, t.accounts, t.account_types
-    parts = [
-        M.settle_transfer_requests(r, a, ty).select("seq", "accepted", "reason"),
-        C.apply_withdrawal_requests(r, a, ty).select("seq", "accepted", "reason"),
-        C.apply_versioned_updates(r, a).select("seq", F.col("applied").alias("accepted"), "reason"),
-        C.open_accounts(r, t.users, ty, a).select("seq", "accepted", "reason"),
-    ]
-    credits = r.where(F.col("kind") == "CREDIT").join(a.select(F.col("id").alias("account_id"), F.lit(True).alias("_k")), "account_id", "left")
-    parts.append(credits.select(
-        "seq", (F.coalesce(F.col("amount") > 0, F.lit(False)) & F.col("_k").isNotNull()).alias("accepted"),
-        F.when(F.col("amount").isNull() | (F.col("amount") <= 0), F.lit("invalid_amount")).when(F.col("_k").isNull(), F.lit("no_account")).alias("reason"),
-    ))
-    bal_rejects = C.rejected_balance_requests(r, a).select("seq", "reason")
-    st_rejects = C.rejected_status_requests(r, a).select("seq", "reason")
-    for kind, rej in (("SET_BALANCE", bal_rejects), ("SET_STATUS", st_rejects)):
-        parts.append(r.where(F.col("kind") == kind).select("seq").join(rej, "seq", "left").select(
-            "seq", F.col("reason").isNull().alias("accepted"), "reason"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.join(r.select("seq", "kind"), "seq").select("seq", "kind", "accepted", "reason")
-
-
-def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerlens.plans.ledger_jobs import snapshot_diff as diff
-
-    return diff(spark, root)
+    M.write_settlement(result, t.ledger_requests, t.accounts, t.transactions, t.transfer_logs, out or scratch_path(spark, "settlement"))
+    return M.transfer_decisions(result)

@@ -23,10 +23,15 @@ def stream_balances(spark: SparkSession, root: str) -> DataFrame:
 def stream_settlement(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     base = scratch_path(spark, "stream-settlement")
-    return Z.stream_settlement(spark, f"{root}/ledger_requests.parquet", t.accounts, t.account_types,
+    return Z.stream_settlement(spark, f"{root}/ledger_requests.parquet", t.accounts, t.account_types, t.transactions, t.transfer_logs,
                                f"{base}/checkpoint", f"{base}/output")
 
 
+def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "stream-alerts")
+    return Z.stream_alerts(spark, f"{root}/metric_samples.parquet", f"{base}/checkpoint", f"{base}/output")
+
+
 def stream_session_expiry(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-session-expiry")
     return Z.stream_session_expiry(spark, f"{root}/session_events.parquet", Tables(spark, root).sessions,

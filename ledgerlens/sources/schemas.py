@@ -163,6 +163,16 @@ METRIC_SAMPLES = _struct(
     ("value", DoubleType(), False),
 )
 
+LOCK_SNAPSHOTS = _struct(
+    ("event_ts", TS, False),
+    ("pid", LongType(), False),
+    ("locktype", StringType(), False),
+    ("database", StringType(), True),
+    ("relation", StringType(), True),
+    ("granted", BooleanType(), False),
+    ("query", StringType(), False),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "users": USERS,
     "account_types": ACCOUNT_TYPES,
@@ -176,6 +186,7 @@ SCHEMAS: dict[str, StructType] = {
     "app_logs": APP_LOGS,
     "spans": SPANS,
     "metric_samples": METRIC_SAMPLES,
+    "lock_snapshots": LOCK_SNAPSHOTS,
 }
 
 LEDGER_TABLES = ("users", "account_types", "accounts", "transactions", "transfer_logs", "sessions")

@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import scratch_path
+
 VERSIONS = "version long, folder string, applied_seq long"
 
 
@@ -40,3 +42,10 @@ def publish(root: str, tables: dict[str, DataFrame], applied_seq: int | None = N
         table.write.parquet(f"{folder}/{name}")
     spark.createDataFrame([(number, folder, applied_seq)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{root}/versions")
     return {name: spark.read.schema(table.schema).parquet(f"{folder}/{name}") for name, table in tables.items()}
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` read back from a fresh scratch folder, for results that several steps need."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,5 +1,5 @@
-"""Structured Streaming jobs over file sources: per-minute call metrics, running balances from
-completed transactions, and settlement of transfer requests micro-batch by micro-batch.
+"""Structured Streaming jobs over file sources: per-minute call metrics, running balances from completed
+transactions, settlement of transfer requests, pool-pressure alerts and session expiry.
 
 Each job keeps its progress in a checkpoint folder and writes each micro-batch's output under its
 batch id (overwriting that batch's path), so a restart continues from the last committed batch and
@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import is_completed
+from ledgerlens.functions.sequences import sliced_running
 from ledgerlens.operators import settlement as M
+from ledgerlens.operators.ledger_pass import next_accounts
 from ledgerlens.operators.legs import signed_legs
+from ledgerlens.operators.metrics import pool_pressure, sustained_alerts
 from ledgerlens.session import ensure_checkpoint_dir
-from ledgerlens.sources.schemas import CALLS, LEDGER_REQUESTS, MONEY_SUM, TRANSACTIONS, nullable_schema
+from ledgerlens.sources.schemas import CALLS, LEDGER_REQUESTS, METRIC_SAMPLES, MONEY_SUM, TRANSACTIONS, nullable_schema
 
 
 def _pattern(source: str) -> str:
@@ -57,6 +60,25 @@ def _latest_before(spark: SparkSession, path: str, batch_id: int | None = None)
     return None if last is None else df.where(F.col("batch_id") == last).drop("batch_id")
 
 
+def _finish_batch(spark: SparkSession, output: str, batch_id: int, seen: int = 0) -> None:
+    """Mark all tables of a batch as whole; a batch does so as its last step. ``seen`` is passed on to the next."""
+    spark.createDataFrame([(seen,)], "seen long").write.mode("overwrite").parquet(f"{output}/done/batch_id={batch_id}")
+
+
+def _last_finished(spark: SparkSession, output: str, before: int | None = None):
+    """``batch_id, seen`` of the last finished batch (before a given one), or None."""
+    done = _committed(spark, f"{output}/done")
+    if done is not None and before is not None:
+        done = done.where(F.col("batch_id") < before)
+    return None if done is None else done.orderBy(F.desc("batch_id")).first()
+
+
+def _left_by(spark: SparkSession, output: str, name: str, last) -> DataFrame | None:
+    """The table ``name`` as the batch ``last`` wrote it; None if it wrote no file."""
+    table = _committed(spark, f"{output}/{name}") if last is not None else None
+    return None if table is None else table.where(F.col("batch_id") == last.batch_id).drop("batch_id")
+
+
 # ---------------------------------------------------------------- per-minute call metrics
 
 
@@ -143,32 +165,119 @@ def stream_balances(spark: SparkSession, source: str, accounts: DataFrame, check
 # ---------------------------------------------------------------- settlement per micro-batch
 
 
-def stream_settlement(spark: SparkSession, source: str, accounts: DataFrame, account_types: DataFrame,
-                      checkpoint: str, output: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Settle transfer requests micro-batch by micro-batch, carrying balances between batches, so
-    the decisions equal a settlement of the whole table when batches arrive in seq order."""
+def settled_table(spark: SparkSession, output: str, name: str) -> DataFrame | None:
+    """``results``, ``transactions`` or ``transfer_logs`` of all batches that are settled completely."""
+    last, table = _last_finished(spark, output), _committed(spark, f"{output}/{name}")
+    return None if last is None or table is None else table.where(F.col("batch_id") <= last.batch_id)
+
+
+def stream_settlement(spark: SparkSession, source: str, accounts: DataFrame, account_types: DataFrame, transactions: DataFrame,
+                      logs: DataFrame, checkpoint: str, output: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Settle transfer requests micro-batch by micro-batch, so that the end equals settling the whole table at once.
+
+    Each batch starts from the accounts that the one before left. It writes its decisions, the transactions and audit rows
+    of accepted requests, and the accounts changed so far, each under its batch id. Ids follow from ``seq``, so a
+    batch that is repeated after a stop writes the same rows in the same place. Returns the decisions.
+    """
     requests = _stream(spark, source, LEDGER_REQUESTS, files_per_trigger)
-    results_path, balances_path = f"{output}/results", f"{output}/balances"
-    ids = accounts.select(F.col("id").alias("account_id"))
+    first_transaction, first_log = M.largest_id(transactions), M.largest_id(logs)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        carried = _latest_before(spark, balances_path, batch_id)
-        result = M.settle(batch, accounts, account_types, balances=carried)
-        result.decisions.write.mode("overwrite").parquet(f"{results_path}/batch_id={batch_id}")
-        last = result.legs.groupBy("account_id").agg(F.max_by("after_c", "seq").alias("_c"))
-        moved = last.select("account_id", (F.col("_c").cast("decimal(20,0)") / F.lit(100)).cast("decimal(15,2)").alias("balance"))
+        own = lambda name: f"{output}/{name}/batch_id={batch_id}"
+        carried = _left_by(spark, output, "accounts", _last_finished(spark, output, batch_id))
+        result = M.settle(batch, accounts if carried is None else next_accounts(accounts, carried), account_types)
+        decisions = M.transfer_decisions(result)
+        decisions.write.mode("overwrite").parquet(own("results"))
+        new = M.new_transactions(spark.read.schema(decisions.schema).parquet(own("results")).where("accepted"), batch, first_transaction)
+        new.write.mode("overwrite").parquet(own("transactions"))
+        M.new_transfer_logs(new, first_log).write.mode("overwrite").parquet(own("transfer_logs"))
+        touched = result.touched
         if carried is not None:
-            moved = carried.join(moved, "account_id", "left_anti").unionByName(moved)
-        moved.join(ids, "account_id", "left_semi").write.mode("overwrite").parquet(f"{balances_path}/batch_id={batch_id}")
+            touched = carried.join(touched, "account_id", "left_anti").unionByName(touched)
+        touched.write.mode("overwrite").parquet(own("accounts"))
+        _finish_batch(spark, output, batch_id)
 
     query = requests.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    out = _committed(spark, results_path)
+    out = settled_table(spark, output, "results")
     if out is None:
         return spark.createDataFrame([], "seq bigint, accepted boolean, reason string, from_balance_after decimal(15,2), to_balance_after decimal(15,2)")
-    # A request belongs to exactly one committed batch; keep the latest write of it.
-    w = Window.partitionBy("seq").orderBy(F.col("batch_id").desc())
-    return out.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    return out.drop("batch_id")
+
+
+# ---------------------------------------------------------------- pool-pressure alerts
+
+
+BLOCK = 1 << 16  # rows of a file whose running maximum one task computes
+
+
+def _in_time(samples: DataFrame, seen: int, delay_seconds: int) -> DataFrame:
+    """Samples that are no more than the delay older than the latest one before them, in file order."""
+    placed = samples.withColumn("_us", F.unix_micros(F.col("event_ts").cast("timestamp"))).withColumn(
+        "_slice", F.struct("file_path", F.floor(F.col("row_index") / BLOCK).alias("block")))
+    latest = F.greatest("_runmax__us", F.lit(seen))
+    ordered = sliced_running(placed, [], "_slice", [F.col("row_index")], max_cols=["_us"])
+    return ordered.where(F.col("_us") >= latest - delay_seconds * 1_000_000).drop("_slice", "_pos", "_runmax__us")
+
+
+def _open_run(pressure: DataFrame, alerts: DataFrame) -> DataFrame:
+    """What is left to remember of judged scrapes: those that start, fire and end the run that an instance is still in.
+
+    Further scrapes give the same alerts with these three as with the whole run.
+    """
+    critical = F.col("level") == "critical"
+    broken = pressure.groupBy("instance").agg(F.max(F.when(~critical, F.col("event_ts"))).alias("broken"))
+    run = pressure.join(broken, "instance").where(F.col("broken").isNull() | (F.col("event_ts") > F.col("broken")))
+    ends = run.groupBy("instance").agg(F.min("event_ts").alias("started_at"), F.max("event_ts").alias("last"))
+    kept = ends.join(alerts.select("instance", "started_at", "fired_at"), ["instance", "started_at"], "left")
+    times = F.array_distinct(F.array_compact(F.array("started_at", "fired_at", "last")))
+    return kept.select("instance", F.explode(times).alias("event_ts"), F.lit("critical").alias("level"))
+
+
+def stream_alerts(spark: SparkSession, source: str, checkpoint: str, output: str, delay_seconds: int = 60, hold_seconds: int = 60,
+                  files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts for connection pools that stay under critical pressure, from a stream of metric samples.
+
+    Samples more than the delay older than the latest one before them are ignored. A scrape is judged once no sample of
+    its time can come any more, so late ones fall into their place first. An alert appears under ``fired`` in the
+    batch in which its run has held long enough, and only there. Each batch leaves what the next needs under its id: scrapes
+    not judged yet, and up to three of each run that goes on. Returns all episodes with their ends, those of scrapes at the
+    end of the input included.
+    """
+    samples = _stream(spark, source, METRIC_SAMPLES, files_per_trigger).select("*", "_metadata.file_path", "_metadata.row_index")
+    pool = F.col("metric").isin("db_pool_active", "db_pool_total", "db_pool_pending")
+    episode = ["instance", "started_at", "fired_at", "ended_at"]
+    at = lambda us: F.timestamp_micros(F.lit(us)).cast("timestamp_ntz")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        own = lambda name: f"{output}/{name}/batch_id={batch_id}"
+        last = _last_finished(spark, output, batch_id)
+        unjudged, known, seen = _left_by(spark, output, "waiting", last), _left_by(spark, output, "runs", last), last.seen if last else 0
+        fresh = _in_time(batch, seen, delay_seconds).where(pool).select("metric", "labels", "event_ts", "value")
+        latest = max(seen, batch.agg(F.max(F.unix_micros(F.col("event_ts").cast("timestamp")))).first()[0] or 0)
+        waiting = fresh if unjudged is None else unjudged.unionByName(fresh)
+        final = F.col("event_ts") < at(latest - delay_seconds * 1_000_000)
+        waiting.where(~final).write.mode("overwrite").parquet(own("waiting"))
+        pressure = pool_pressure(waiting.where(final)).select("instance", "event_ts", "level")
+        judged = (pressure if known is None else pressure.unionByName(known)).checkpoint()
+        alerts = sustained_alerts(judged, hold_seconds=hold_seconds).select(episode).checkpoint()
+        alerts.write.mode("overwrite").parquet(own("episodes"))
+        told = alerts if known is None else alerts.join(known.select("instance", F.col("event_ts").alias("fired_at")), ["instance", "fired_at"], "left_anti")
+        told.select("instance", "started_at", "fired_at").write.mode("overwrite").parquet(own("fired"))
+        _open_run(judged, alerts).write.mode("overwrite").parquet(own("runs"))
+        _finish_batch(spark, output, batch_id, latest)
+
+    ensure_checkpoint_dir(spark)
+    query = samples.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    episodes = settled_table(spark, output, "episodes")
+    if episodes is None:
+        return spark.createDataFrame([], "instance string, started_at timestamp_ntz, fired_at timestamp_ntz, ended_at timestamp_ntz")
+    last = _last_finished(spark, output)
+    scrapes, runs = pool_pressure(_left_by(spark, output, "waiting", last)).select("instance", "event_ts", "level"), _left_by(spark, output, "runs", last)
+    open_end = scrapes if runs is None else scrapes.unionByName(runs)
+    every = episodes.select(episode).union(sustained_alerts(open_end, hold_seconds=hold_seconds).select(episode))
+    return every.groupBy("instance", "started_at").agg(F.min("fired_at").alias("fired_at"), F.max("ended_at").alias("ended_at"))
 
 
 # ---------------------------------------------------------------- session expiry

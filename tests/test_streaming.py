@@ -34,10 +34,10 @@ def test_stream_settlement_equals_batch_after_restart(spark, sf_dir, scratch):
     src = os.path.join(scratch, "requests")
     _split_copy(os.path.join(sf_dir, "ledger_requests.parquet"), src, "seq")
     t = Tables(spark, sf_dir)
-    first = Z.stream_settlement(spark, src, t.accounts, t.account_types, f"{scratch}/ck", f"{scratch}/out", files_per_trigger=1)
+    first = Z.stream_settlement(spark, src, t.accounts, t.account_types, t.transactions, t.transfer_logs, f"{scratch}/ck", f"{scratch}/out", files_per_trigger=1)
     expected = _rows(M.settle_transfer_requests(t.ledger_requests, t.accounts, t.account_types))
     assert _rows(first) == expected
-    again = Z.stream_settlement(spark, src, t.accounts, t.account_types, f"{scratch}/ck", f"{scratch}/out", files_per_trigger=1)
+    again = Z.stream_settlement(spark, src, t.accounts, t.account_types, t.transactions, t.transfer_logs, f"{scratch}/ck", f"{scratch}/out", files_per_trigger=1)
     assert _rows(again) == expected
 
 
