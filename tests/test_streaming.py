@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import metrics
 from ledgerlens.operators import settlement as M
 from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.versions import current_version, read_version
 from ledgerlens.streaming import jobs as Z
 from tests.compare import _norm
 
@@ -41,6 +45,66 @@ def test_stream_settlement_equals_batch_after_restart(spark, sf_dir, scratch):
     assert _rows(again) == expected
 
 
+def test_settlement_stream_survives_a_stop_between_two_writes(spark, small_dir, scratch, monkeypatch):
+    src = os.path.join(scratch, "requests")
+    _split_copy(os.path.join(small_dir, "ledger_requests.parquet"), src, "seq")
+    t = Tables(spark, small_dir)
+    run = lambda: Z.stream_settlement(spark, src, t.accounts, t.account_types, t.transactions, t.transfer_logs, f"{scratch}/ck", f"{scratch}/out", files_per_trigger=1)
+    make_logs, made = M.new_transfer_logs, []
+
+    def stop_once(*args):
+        made.append(1)
+        if len(made) == 2:
+            raise RuntimeError("stopped")
+        return make_logs(*args)
+
+    monkeypatch.setattr(M, "new_transfer_logs", stop_once)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    accepted = {r.seq for r in run().where("accepted").collect()}
+    M.write_settlement(M.settle(t.ledger_requests, t.accounts, t.account_types), t.ledger_requests, t.accounts, t.transactions, t.transfer_logs, f"{scratch}/batch")
+    batch = current_version(spark, f"{scratch}/batch")
+    for name in ("transactions", "transfer_logs"):
+        assert _rows(Z.settled_table(spark, f"{scratch}/out", name).drop("batch_id")) == _rows(read_version(spark, batch, name))
+    assert accepted and Z.settled_table(spark, f"{scratch}/out", "transactions").count() == len(accepted)
+
+
+def pool_samples():
+    """Made-up scrapes every 15 seconds of three pools, some critical, some late, with a heartbeat of another metric."""
+    start, rows = dt.datetime(2026, 6, 1), []
+    for i in range(120):
+        at = start + dt.timedelta(seconds=15 * i)
+        for name, critical in (("a", 10 <= i < 40 or 50 <= i < 53), ("b", i % 7 > 0), ("c", i >= 100)):
+            for metric, value in (("db_pool_active", 19.0 if critical else 5.0), ("db_pool_total", 20.0)):
+                # The scrape that ends each run of pool b comes 45 seconds late, one of pool a ten minutes.
+                late = 45 if name == "b" and not critical else 600 if name == "a" and i == 20 else 0
+                rows.append((at + dt.timedelta(seconds=late), late, metric, {"instance": name}, at, value))
+    rows.sort(key=lambda r: (r[0], r[1]))
+    return [r[2:] for r in rows]
+
+
+def test_alerts_from_a_stream_equal_those_of_all_samples_in_time(spark, scratch):
+    rows, latest, accepted = pool_samples(), dt.datetime(1970, 1, 1), []
+    for r in rows:
+        if r[2] >= latest - dt.timedelta(seconds=60):
+            accepted.append(r)
+        latest = max(latest, r[2])
+    assert 0 < len(rows) - len(accepted) < 5
+    schema = "metric string, labels map<string,string>, event_ts timestamp_ntz, value double"
+    want = metrics.sustained_alerts(metrics.pool_pressure(spark.createDataFrame(accepted, schema))).drop("scrapes")
+    src = f"{scratch}/samples"
+    run = lambda: Z.stream_alerts(spark, src, f"{scratch}/ck", f"{scratch}/out", files_per_trigger=1)
+    cuts = [0, 180, 181, 420, 700, len(rows)]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        spark.createDataFrame(rows[a:b], schema).coalesce(1).write.mode("append").parquet(src)
+        if i in (1, 4):
+            found = run()
+    assert _rows(found) == _rows(want) and len(_rows(want)) > 10
+    fired = spark.read.parquet(f"{scratch}/out/fired")
+    assert fired.groupBy("instance", "started_at").count().where("count > 1").isEmpty() and fired.count() >= len(_rows(want)) - 2
+    assert _rows(run()) == _rows(want) and spark.read.parquet(f"{scratch}/out/fired").count() == fired.count()
+
+
 def test_stream_balances_count_each_transaction_once(spark, sf_dir, scratch):
     src = os.path.join(scratch, "txns")
     _split_copy(os.path.join(sf_dir, "transactions.parquet"), src, "created_at")
