@@ -7,10 +7,11 @@ order that puts frequent shingles last. Sets that share such a shingle meet by i
    in size. That links nearly all near copies at a cost in proportion to the group.
 2. Groups whose members are still apart, and that lie in no other such group, are compared in tiles of
    bounded size: bitmap signatures bound the overlap from above, and only pairs that could reach the limit
-   go on. First each set gets one partner; groups in which a set had more are then compared in full.
+   go on. First each set gets one partner.
+3. In groups in which a set had more, those that have any meet again with their shingles, and only links that
+   join sets still apart leave a tile. So no step's rows grow with the square of a group.
 
-Candidates of both steps are settled by exact intersection of sorted shingle arrays. Equal sets count
-once throughout.
+All candidates are settled by exact intersection of sorted shingle arrays. Equal sets count once throughout.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import slices, texts_of
@@ -31,7 +32,7 @@ WORDS = 5
 BUCKETS = 1 << 17  # of shingle frequencies
 WANTED_BITS = 1 << 26  # of the filter for sets that are compared
 LEAST_BITS, MOST_BITS = 512, 1 << 16  # of a signature
-TILE = 2048  # sets of a group that meet in one tile
+TILE, TILE_SHINGLES = 2048, 1 << 21  # sets of a group that meet in one tile, and shingles where those are needed
 PLACES = np.array([pow(0xD6E8FEB86659FD93, k + 1, 1 << 64) for k in range(WORDS)], np.uint64)
 
 
@@ -257,43 +258,109 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     return sized.where("100 * common >= 75 * (sizes - common)").select("a", "b")
 
 
-def candidates_in_tiles(batches: Iterator[pa.RecordBatch], each: int | None) -> Iterator[pa.RecordBatch]:
-    """Pairs of one tile that are of different components and may be similar by size and signature: for
-    each set all of them, or ``each`` at most. A row with the shingle and null follows if that left any out."""
-    for table in in_whole_groups(batches, ["shingle", "low", "high"]):
-        keys = [table.column(c).to_numpy() for c in ("shingle", "low", "high")]
-        name, size, part, own = (table.column(c).to_numpy() for c in ("set", "size", "component", "block"))
-        size, signatures = size.astype(np.int64), table.column("signature").to_pylist()
-        width = np.array([len(x) for x in signatures])
-        # Signatures of one width in one array, as they are and folded, and each row's place in it.
-        bits, place = {}, np.zeros(len(name), np.int64)
-        for w in np.unique(width).tolist():
-            rows = np.flatnonzero(width == w)
-            place[rows] = np.arange(len(rows))
-            full = np.frombuffer(b"".join([signatures[i] for i in rows]), np.uint64).reshape(len(rows), -1)
-            bits[w] = full, folded(full)
-        edges = runs_of(keys)
-        for a, b in zip(edges[:-1], edges[1:]):
-            low, high, complete = keys[1][a], keys[2][a], True
-            for i in range(a, b - 1):
-                if own[i] != low and own[i] != high:
+def likely_partners(table: pa.Table) -> Iterator[tuple[int, int, Iterator[tuple[int, np.ndarray]]]]:
+    """For every tile in ``table`` its first row, the row after its last, and each row with the later rows that are of
+    another component and may be similar by size and signature."""
+    keys = [table.column(c).to_numpy() for c in ("shingle", "low", "high")]
+    name, size, part, own = (table.column(c).to_numpy() for c in ("set", "size", "component", "block"))
+    size, signatures = size.astype(np.int64), table.column("signature").to_pylist()
+    width = np.array([len(x) for x in signatures])
+    # Signatures of one width in one array, as they are and folded, and each row's place in it.
+    bits, place = {}, np.zeros(len(name), np.int64)
+    for w in np.unique(width).tolist():
+        rows = np.flatnonzero(width == w)
+        place[rows] = np.arange(len(rows))
+        full = np.frombuffer(b"".join([signatures[i] for i in rows]), np.uint64).reshape(len(rows), -1)
+        bits[w] = full, folded(full)
+
+    def partners(a: int, b: int) -> Iterator[tuple[int, np.ndarray]]:
+        low, high = keys[1][a], keys[2][a]
+        for i in range(a, b - 1):
+            if own[i] != low and own[i] != high:
+                continue
+            # Sorted by size, so the others are as large or larger, and have signatures as wide or wider.
+            end = a + np.searchsorted(size[a:b], size[i] * 4 // 3, "right")
+            wider = min(end, a + np.searchsorted(width[a:b], width[i], "right"))
+            for start, stop, fold in ((i + 1, wider, 0), (max(wider, i + 1), end, 1)):
+                if start >= stop:
                     continue
-                # Sorted by size, so the others are as large or larger, and have signatures as wide or wider.
-                end = a + np.searchsorted(size[a:b], size[i] * 4 // 3, "right")
-                wider = min(end, a + np.searchsorted(width[a:b], width[i], "right"))
-                for start, stop, fold in ((i + 1, wider, 0), (max(wider, i + 1), end, 1)):
-                    if start >= stop:
-                        continue
-                    j = np.arange(start, stop)
-                    other = bits[int(width[start])][fold][place[start]:place[start] + len(j)]
-                    mine = bits[int(width[i])][0][place[i]]
-                    j = j[(part[j] != part[i]) & ((own[j] != own[i]) | (low == high)) & ~too_different(mine, other, size[i], size[j])]
-                    if each and len(j) > each:
-                        j, complete = j[:each], False
-                    if len(j):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(j), name[i])), pa.array(name[j])], ["a", "b"])
+                j = np.arange(start, stop)
+                other = bits[int(width[start])][fold][place[start]:place[start] + len(j)]
+                mine = bits[int(width[i])][0][place[i]]
+                j = j[(part[j] != part[i]) & ((own[j] != own[i]) | (low == high)) & ~too_different(mine, other, size[i], size[j])]
+                if len(j):
+                    yield i, j
+
+    edges = runs_of(keys).tolist()
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield a, b, partners(a, b)
+
+
+def single_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set of a tile one partner ``b``, or two; a row with the shingle and null follows if there were more."""
+    for table in in_whole_groups(batches, ["shingle", "low", "high"]):
+        name = table.column("set").to_numpy()
+        for first, _, partners in likely_partners(table):
+            rows, complete = [], True
+            for i, j in partners:
+                rows.append((name[i], name[j[0]]))
+                complete = complete and len(j) == 1
             if not complete:
-                yield pa.RecordBatch.from_arrays([pa.array([keys[0][a]]), pa.nulls(1, pa.int64())], ["a", "b"])
+                rows.append((table.column("shingle")[first].as_py(), None))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["a", "b"])
+
+
+def with_any_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle ``a`` of each tile with the sets ``b`` that have a partner there."""
+    for table in in_whole_groups(batches, ["shingle", "low", "high"]):
+        some = np.zeros(table.num_rows, bool)
+        for _, _, partners in likely_partners(table):
+            for i, j in partners:
+                some[i] = some[j] = True
+        yield pa.RecordBatch.from_arrays([pa.array(table.column(c).to_numpy()[some]) for c in ("shingle", "set")], ["a", "b"])
+
+
+class Forest:
+    """Which components a task has joined so far."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def root(self, x: int) -> int:
+        while x in self.above:
+            x = self.above[x]
+        return x
+
+
+def links_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between similar sets, by exact intersection of their ``shingles``.
+
+    Only links that join components still apart for this task leave it, so there are fewer of them than sets.
+    """
+    forest, refuted = Forest(), set()
+    for table in in_whole_groups(batches, ["shingle", "low", "high"]):
+        lists = table.column("shingles").combine_chunks()
+        values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        name, part = table.column("set").to_pylist(), table.column("component").to_pylist()
+        links = []
+        for _, _, partners in likely_partners(table):
+            for i, js in partners:
+                mine = values[ends[i]:ends[i + 1]]
+                for j in js.tolist():
+                    a, b, pair = forest.root(part[i]), forest.root(part[j]), (name[i], name[j])
+                    if a == b or pair in refuted:
+                        continue
+                    other = values[ends[j]:ends[j + 1]]
+                    common = len(np.intersect1d(mine, other, assume_unique=True))
+                    if 100 * common >= 75 * (len(mine) + len(other) - common):
+                        forest.above[max(a, b)] = min(a, b)
+                        links.append(pair)
+                    else:
+                        if len(refuted) > 500_000:
+                            refuted.clear()
+                        refuted.add(pair)
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def outermost(groups: DataFrame) -> DataFrame:
@@ -308,22 +375,32 @@ def outermost(groups: DataFrame) -> DataFrame:
     return limits.where("not (tops = 0 and (a = b or c = d))").select("shingle")
 
 
-def remaining_candidates(groups: DataFrame, sets: DataFrame, parts: DataFrame, each: int | None = None) -> DataFrame:
-    """Pairs of sets that share a shingle but aren't connected yet, unless signatures rule them out.
-
-    With ``each``, a set gets that many partners by shingle at most: enough to connect most of what
-    belongs together. Shingles whose groups have more come as ``a``, with null as ``b``, for a call without it.
+def in_tiles(members: DataFrame, load: Column, room: int, run: Callable) -> DataFrame:
+    """``a, b`` that ``run`` finds in tiles of the groups by ``shingle`` of ``members``.
 
-    Groups of more than ``TILE`` sets are dealt into blocks, and every two blocks meet in a tile.
+    Groups with more than ``room`` in sum of ``load`` are dealt into blocks, and every two blocks meet in a tile.
     """
+    blocks = members.groupBy("shingle").agg(F.ceil(F.sum(load) / room).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "shingle").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+    tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("blocks", "other")
+    return tiles.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high", "size", "set").mapInArrow(run, "a long, b long")
+
+
+def open_groups(groups: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members of groups by shingle that aren't all connected yet: ``shingle, size, set, component, signature``."""
     known = groups.select("shingle", "set", "size").join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     apart = known.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high and n > 2")
-    blocks = F.ceil(F.col("n") / TILE).cast("int")
     inner = known.select("shingle", "set").join(apart.select("shingle", "n"), "shingle")
-    open_ = known.join(apart.join(outermost(inner), "shingle", "left_semi").select("shingle", blocks.alias("blocks")), "shingle").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
-    tiles = open_.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    signed = tiles.join(sets.select("set", "signature"), "set").select("shingle", "low", "high", "size", "set", "component", "block", "signature")
-    return signed.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high", "size", "set").mapInArrow(lambda rows: candidates_in_tiles(rows, each), "a long, b long").distinct()
+    return known.join(outermost(inner), "shingle", "left_semi").join(sets.select("set", "signature"), "set").select("shingle", "size", "set", "component", "signature")
+
+
+def last_links(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """All links that are missing between components in the groups of ``members``, and no more than join them."""
+    marked = in_tiles(members, F.lit(1), TILE, with_any_partner).distinct().select(F.col("a").alias("shingle"), F.col("b").alias("set"))
+    wanted = stored(marked, "sets-with-partners")
+    shingles = stored(compared_sets(documents, wanted.select("set").distinct()), "compared-sets")
+    whole = members.join(wanted, ["shingle", "set"], "left_semi").join(shingles, "set")
+    return in_tiles(whole, F.col("size"), TILE_SHINGLES, links_in_tiles).distinct()
 
 
 def near_copy_groups(documents: DataFrame) -> DataFrame:
@@ -343,12 +420,11 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     pairs = groups.select(F.explode(F.array("hub", "previous")).alias("a"), F.col("set").alias("b")).where("a <> b").distinct()
     likely = stored(filtered(joined(pairs, sets, ["signature", "size"]), ["signature", "size"], may_be_similar), "near-pairs")
     parts = stored(components(similar_pairs(documents, likely)), "near-components")
-    for each in (1, None):
-        open_pairs = stored(remaining_candidates(groups, sets, parts, each), "near-pairs")
-        if not open_pairs.take(1):
-            break
-        parts = stored(merged(parts, similar_pairs(documents, open_pairs.where("b is not null"))), "near-components")
-        groups = groups.join(open_pairs.where("b is null").select(F.col("a").alias("shingle")), "shingle", "left_semi")
+    partners = stored(in_tiles(open_groups(groups, sets, parts), F.lit(1), TILE, single_partners).distinct(), "near-pairs")
+    if partners.take(1):
+        parts = stored(merged(parts, similar_pairs(documents, partners.where("b is not null"))), "near-components")
+        groups = groups.join(partners.where("b is null").select(F.col("a").alias("shingle")), "shingle", "left_semi")
+        parts = merged(parts, stored(last_links(documents, open_groups(groups, sets, parts)), "near-links"))
     found = facts.where("bucket is null").select("doc_id", "set", "size").join(parts.withColumnRenamed("node", "set"), "set", "left")
     found = found.withColumn("component", F.coalesce("component", "set"))
     least = found.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
