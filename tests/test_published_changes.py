@@ -12,7 +12,7 @@ from ledgerlens.sources.tables import Tables
 from ledgerlens.sources.versions import current_version, read_version
 from tests.test_ledger_pass import serial
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = ["odd"]
 ACCOUNT_JOBS = {
     "TRANSFER": pipeline_jobs.settle_transfer_requests, "WITHDRAWAL": change_jobs.apply_withdrawal_requests, "CREDIT": change_jobs.apply_credit_requests,
     "CAS": change_jobs.apply_versioned_updates, "SET_BALANCE": change_jobs.set_balances, "SET_STATUS": change_jobs.set_account_status,

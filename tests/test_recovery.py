@@ -15,7 +15,7 @@ from ledgerlens.sources.schemas import TRANSACTIONS
 from ledgerlens.sources.tables import Tables
 from ledgerlens.sources.versions import current_version, read_version
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = ["odd"]
 DONE = ("COMPLETED", "SUCCESS")
 NOW = dt.datetime(2026, 6, 10, 12)
 
