@@ -224,13 +224,15 @@ def accounts_with_users(accounts: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def account_transaction_stats(
-    accounts: DataFrame, users: DataFrame, account_types: DataFrame, txns: DataFrame, min_count: int = 0
+    accounts: DataFrame, users: DataFrame, account_types: DataFrame, txns: DataFrame, min_count: int = 0,
+    legs: DataFrame | None = None,
 ) -> DataFrame:
     """Active accounts with owner and type, their transaction count (every status, a self-transfer
     once) and the amounts sent and received. The "source OR destination" join is rewritten as
-    legs, aggregated per account before the join."""
+    legs, aggregated per account before the join. Given ``legs`` stored in buckets by account (see
+    ``legs.store_legs``), they are neither made anew nor shuffled."""
     stats = (
-        transaction_legs(distinct_by(txns, "id"))
+        (transaction_legs(distinct_by(txns, "id")) if legs is None else legs)
         .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("tx_count"),

@@ -56,3 +56,14 @@ def signed_legs(txns: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *keep,
     )
     return src.unionByName(dst)
+
+
+def store_legs(txns: DataFrame, table: str, folder: str, buckets: int) -> DataFrame:
+    """Keep the legs of ``txns`` as a table in ``buckets`` by account, its files in ``folder``.
+
+    Later jobs that group or join it by ``account_id`` read each bucket in one task instead of shuffling. Choose enough
+    buckets for one to fit in a task's memory; a table of accounts in as many buckets joins without any shuffle.
+    """
+    legs = transaction_legs(txns.dropDuplicates(["id"]))
+    legs.repartition(buckets, "account_id").write.bucketBy(buckets, "account_id").sortBy("account_id").option("path", folder).mode("overwrite").saveAsTable(table)
+    return txns.sparkSession.table(table)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import ledger_reads as R
+from ledgerlens.operators.legs import store_legs
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import Tables
 
@@ -16,6 +17,13 @@ def account_transaction_stats(spark: SparkSession, root: str, min_count: int = 0
     return R.account_transaction_stats(t.accounts, t.users, t.account_types, t.transactions, min_count)
 
 
+def account_stats_from_buckets(spark: SparkSession, root: str, buckets: int = 32) -> DataFrame:
+    """The same statistics from transaction sides that are stored by account once and serve many later jobs."""
+    t, folder = Tables(spark, root), scratch_path(spark, "account_legs")
+    legs = store_legs(t.transactions, folder.rsplit("/", 1)[1].replace("-", "_"), folder, buckets)
+    return R.account_transaction_stats(t.accounts, t.users, t.account_types, t.transactions, legs=legs)
+
+
 def accounts_with_users(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return R.accounts_with_users(t.accounts, t.users)
