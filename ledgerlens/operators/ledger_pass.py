@@ -164,17 +164,18 @@ def request_legs(judged: DataFrame, accounts: DataFrame) -> DataFrame:
     mark = F.coalesce(F.array_position(F.array(*[F.lit(s) for s in ACCOUNT_STATUSES]), F.col("new_status")) - 1, F.lit(UNSET)).cast("int")
     cents = F.when(kind.isin("CAS", "SET_BALANCE"), to_cents("new_balance")).otherwise(F.coalesce(to_cents("amount"), F.lit(0)))
     own = judged.select("seq", "account_id", F.coalesce("counter_account_id", F.lit(UNSET)).alias("other_id"), does.alias("does"), cents.alias("cents"),
-                        F.coalesce("expected_version", F.lit(UNSET)).alias("expected"), mark.alias("mark"), F.unix_micros(F.col("requested_at").cast("timestamp")).alias("at"))
+                        F.coalesce("expected_version", F.lit(UNSET)).alias("expected"), mark.alias("mark"), F.coalesce(F.unix_micros(F.col("requested_at").cast("timestamp")), F.lit(UNSET)).alias("at"))
     income = own.where(F.col("does") == PAY).select("seq", F.col("other_id").alias("account_id"), F.col("account_id").alias("other_id"), F.lit(RECEIVE).alias("does"),
                                                     "cents", "expected", "mark", "at")
-    start = accounts.select(F.col("id").alias("account_id"), to_cents("balance").alias("start_cents"), F.col("version").alias("start_version"), "floor_cents")
+    start = accounts.select(F.col("id").alias("account_id"), F.coalesce(to_cents("balance"), F.lit(0)).alias("start_cents"), F.coalesce("version", F.lit(0)).alias("start_version"), "floor_cents")
     return own.union(income).join(start, "account_id").select(*[f.split()[0] for f in LEGS.split(", ")])
 
 
 def apply_requests(requests: DataFrame, accounts: DataFrame, account_types: DataFrame, cap: str = DEFAULT_CAP) -> LedgerPass:
     """Apply all ``requests`` in ascending ``seq`` to ``accounts``; kinds other than those of ``OF_KIND`` are rejected.
 
-    Transfers and withdrawals keep to the minimum balance of the account's type (0 if the type is unknown). Requests for
+    Transfers and withdrawals keep to the minimum balance of the account's type (0 if the type is unknown). A missing
+    balance or version counts as 0, and a request without a time leaves ``updated_at`` as it is. Requests for
     new accounts need users and ids, and so are left to ``changes.open_accounts``.
     """
     spark = requests.sparkSession
@@ -218,7 +219,7 @@ def touched_accounts(final: DataFrame) -> DataFrame:
     status = F.get(F.array(*[F.lit(s) for s in ACCOUNT_STATUSES]), F.when(F.col("last.mark_after") >= 0, F.col("last.mark_after")))
     return final.where("accepted").groupBy("account_id").agg(last, F.count("*").alias("requests")).select(
         "account_id", from_cents("last.cents_after").alias("balance"), F.col("last.version_after").alias("version"), status.alias("status"), "requests",
-        F.timestamp_micros("last.touched_at").cast("timestamp_ntz").alias("updated_at"))
+        F.timestamp_micros(F.nullif("last.touched_at", F.lit(UNSET))).cast("timestamp_ntz").alias("updated_at"))
 
 
 def next_accounts(accounts: DataFrame, touched: DataFrame) -> DataFrame:
