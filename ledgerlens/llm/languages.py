@@ -8,7 +8,6 @@ Trees are tabulated over a small alphabet, so whole texts are scored with table
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,6 @@ from ledgerlens.llm.byte_grams import Alphabet, frequent_bytes, run_counts
 
 SAMPLE = 1000  # labelled texts of each language to learn from, at most
 TABLE_CELLS = 40_000_000  # of all trees together; with very many languages contexts are a byte shorter
-LETTER = re.compile(r"[^\W\d_]")
 UNITS = 2048  # of a code length, to one bit
 UNKNOWN = "und"
 
@@ -83,7 +81,7 @@ def predict_language(df: DataFrame, model: LanguageModel, text: str = "text") ->
         def score(texts):
             names, scores = [], []
             for t in texts:
-                if not m.languages or not LETTER.search(t):
+                if not m.languages or not any(map(str.isalpha, t)):
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue

@@ -70,6 +70,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = 5, reran
     those with another length than most. Nearness is the cosine in double precision, ties go to the
     smaller id. Pivots are a fixed number of vectors picked by hash; all vectors are indexed. Of
     equal vectors only the ``nearest + 1`` least ids can be among the results, so only those are posted.
+    Repeated rows count once.
     """
     good = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", queries.alias("asked"))
     length = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -78,7 +79,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = 5, reran
     if len(pivots):
         pivots /= np.sqrt((pivots * pivots).sum(1))[:, None]
     same = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    index = good.withColumn("same", same).where(F.col("same") <= nearest + 1).select("vec_id", "embedding")
+    index = good.dropDuplicates(["vec_id", "embedding"]).withColumn("same", same).where(F.col("same") <= nearest + 1).select("vec_id", "embedding")
     n = good.agg(F.count("*"), F.count_if("asked")).first()
     blocks, asked = (max(1, -(-x // BLOCK)) for x in n)
     share = reranked if blocks == 1 else 2 * reranked // blocks + 50

@@ -132,6 +132,8 @@ def test_nearest_vectors(spark):
     assert found.keys() == exact.keys()
     assert sum(len(set(found[q]) & set(exact[q])) for q in exact) >= 0.9 * 5 * len(exact)
     assert found[600] == [601, 602, 603, 604, 605]
+    often = spark.createDataFrame([(i, [1.0, i / 10]) for i in range(12)] * 6, "vec_id long, embedding array<float>")
+    assert [r.vec_id for r in pivot_index.nearest_vectors(often, F.col("vec_id") == 0).orderBy("rank").collect()] == [1, 2, 3, 4, 5]
     assert pivot_index.nearest_vectors(table.limit(0), F.lit(True)).collect() == []
 
 
@@ -189,7 +191,7 @@ def test_forward_recursion_equals_all_paths():
 def test_languages_of_held_out_texts(spark, empty):
     rng = random.Random(6)
     speech = {"aa": ["tha", "ing", "er"], "bb": ["sch", "ung", "ü"], "cc": ["ción", "ez", "ra"]}
-    texts = [prose(rng, list(speech.values())[i % 3], 40) for i in range(150)] + ["123 !!", "", None]
+    texts = [prose(rng, list(speech.values())[i % 3], 40) for i in range(150)] + ["123 ½ ² !!", "", None]
     table = documents(spark, texts, lang=list(speech))
     model = languages.fit_languages(table.where("doc_id % 5 > 0"))
     found = {r.doc_id: r for r in languages.predict_language(table, model).collect()}
