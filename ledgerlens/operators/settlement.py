@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import uuid_from_key, valid_uuid
 from ledgerlens.operators.ledger_pass import DEFAULT_CAP, LedgerPass, apply_requests, next_accounts
-from ledgerlens.sources.versions import publish
+from ledgerlens.sources.versions import publish, written
 
 
 def settle(requests: DataFrame, accounts: DataFrame, account_types: DataFrame, cap: str = DEFAULT_CAP) -> LedgerPass:
@@ -53,11 +53,11 @@ def new_transfer_logs(transactions: DataFrame, first_id: int) -> DataFrame:
         "amount", F.col("log_status").alias("status"), "correlation_id", F.col("created_at").alias("logged_at"))
 
 
-def write_settlement(result: LedgerPass, requests: DataFrame, accounts: DataFrame, transactions: DataFrame, logs: DataFrame, folder: str) -> int:
-    """Publish the next accounts, the new transactions, audit rows and rejects; returns the number of audit rows."""
-    decisions = transfer_decisions(result)
+def write_settlement(result: LedgerPass, requests: DataFrame, accounts: DataFrame, transactions: DataFrame, logs: DataFrame, folder: str) -> DataFrame:
+    """Publish the next accounts, the new transactions, audit rows and rejects; returns the decisions as written."""
+    decisions = written(transfer_decisions(result), "transfer-decisions")
     new = new_transactions(decisions.where("accepted"), requests, largest_id(transactions))
-    written = publish(folder, {
+    publish(folder, {
         "accounts": next_accounts(accounts, result.touched), "transactions": new, "transfer_logs": new_transfer_logs(new, largest_id(logs)),
         "rejected": decisions.where("not accepted").select("seq", "reason")})
-    return written["transfer_logs"].count()
+    return decisions

@@ -63,5 +63,4 @@ def settle_transfer_requests(spark: SparkSession, root: str, out: str | None = N
     """Decisions on all transfer requests; the next accounts, new transactions, audit rows and rejects are published."""
     t = Tables(spark, root)
     result = M.settle(t.ledger_requests, t.accounts, t.account_types)
-    M.write_settlement(result, t.ledger_requests, t.accounts, t.transactions, t.transfer_logs, out or scratch_path(spark, "settlement"))
-    return M.transfer_decisions(result)
+    return M.write_settlement(result, t.ledger_requests, t.accounts, t.transactions, t.transfer_logs, out or scratch_path(spark, "settlement"))

@@ -8,7 +8,9 @@ readers never see tables of different versions.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +35,14 @@ def read_version(spark: SparkSession, version: Row, name: str) -> DataFrame:
 
 
 def publish(root: str, tables: dict[str, DataFrame], applied_seq: int | None = None) -> dict[str, DataFrame]:
-    """Write ``tables`` as the next version of ``root`` and make it current; returns the tables as written."""
+    """Write ``tables``, side by side, as the next version of ``root`` and make it current; returns them as written."""
     spark = next(iter(tables.values())).sparkSession
     before = current_version(spark, root)
     number = before.version + 1 if before else 1
     folder = f"{root}/data/{number}-{uuid.uuid4().hex[:12]}"
-    for name, table in tables.items():
-        table.write.parquet(f"{folder}/{name}")
+    write = inheritable_thread_target(spark)(lambda name: tables[name].write.parquet(f"{folder}/{name}"))
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(write, tables))
     spark.createDataFrame([(number, folder, applied_seq)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{root}/versions")
     return {name: spark.read.schema(table.schema).parquet(f"{folder}/{name}") for name, table in tables.items()}
 

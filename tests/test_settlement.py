@@ -62,10 +62,11 @@ def test_settlement_equals_serial_loop(spark, data_root, folder):
 def test_outputs_conserve_money(spark, sf_dir, scratch):
     t = Tables(spark, sf_dir)
     result = M.settle(t.ledger_requests, t.accounts, t.account_types)
-    n_logs = M.write_settlement(result, t.ledger_requests, t.accounts, t.transactions, t.transfer_logs, scratch)
+    decisions = M.write_settlement(result, t.ledger_requests, t.accounts, t.transactions, t.transfer_logs, scratch)
     accepted = result.decisions.where("accepted").count()
-    assert n_logs == 2 * accepted
+    assert decisions.where("accepted").count() == accepted
     written = current_version(spark, scratch)
+    assert read_version(spark, written, "transfer_logs").count() == 2 * accepted
     before = t.accounts.groupBy().sum("balance").collect()[0][0]
     after = read_version(spark, written, "accounts").groupBy().sum("balance").collect()[0][0]
     assert before == after
