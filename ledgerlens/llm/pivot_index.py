@@ -8,6 +8,8 @@ of least distance are ranked again by exact cosine. Queries and index meet block
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +19,7 @@ from ledgerlens.llm.stored import stored
 
 PIVOTS = 256
 BLOCK = 2048  # vectors or queries of one block
-RERANKED = 2500  # vectors that a query compares exactly, over all blocks
+RERANKED = 0.1  # share of each block that a query compares exactly
 
 
 def usable(vector: str) -> Column:
@@ -40,7 +42,7 @@ def places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(out.T)
 
 
-def search_block(queries: pa.Table, index: pa.Table, pivots: np.ndarray, nearest: int, reranked: int) -> pa.Table:
+def search_block(queries: pa.Table, index: pa.Table, pivots: np.ndarray, nearest: int, reranked: float) -> pa.Table:
     """The ``nearest`` vectors of one block for each query, by cosine among those of least footrule distance."""
     found: tuple[list, list, list] = ([], [], [])
     if queries.num_rows and index.num_rows:
@@ -48,12 +50,10 @@ def search_block(queries: pa.Table, index: pa.Table, pivots: np.ndarray, nearest
         ids, vectors, asked = index.column("vec_id").to_numpy(), matrix(index, "embedding"), matrix(queries, "embedding")
         norms = np.sqrt((vectors * vectors).sum(1))
         files, own = places(vectors / norms[:, None], pivots), places(asked / np.sqrt((asked * asked).sum(1))[:, None], pivots)
+        compared = max(math.ceil(reranked * len(ids)), nearest + 1)
         for i, name in enumerate(queries.column("vec_id").to_pylist()):
-            if len(ids) > reranked:
-                far = np.abs(files - own[:, i, None]).sum(0, dtype=np.int32)
-                near = np.sort(np.argsort(far, kind="stable")[:reranked])
-            else:
-                near = np.arange(len(ids))
+            far = np.abs(files - own[:, i, None]).sum(0, dtype=np.int32)
+            near = np.sort(np.argsort(far, kind="stable")[:compared])
             near = near[ids[near] != name]
             cosine = (vectors[near] * asked[i]).sum(1) / (norms[near] * np.sqrt((asked[i] * asked[i]).sum()))
             best = np.lexsort((ids[near], -cosine))[:nearest]
@@ -63,7 +63,7 @@ def search_block(queries: pa.Table, index: pa.Table, pivots: np.ndarray, nearest
     return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()), "score": pa.array(found[2], pa.float64())})
 
 
-def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = 5, reranked: int = RERANKED) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = 5, reranked: float = RERANKED) -> DataFrame:
     """``query_id, rank, vec_id, score``: the nearest other vectors of every row that ``queries`` marks.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Rows without an id or a direction take no part, nor do
@@ -82,11 +82,10 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = 5, reran
     index = good.dropDuplicates(["vec_id", "embedding"]).withColumn("same", same).where(F.col("same") <= nearest + 1).select("vec_id", "embedding")
     n = good.agg(F.count("*"), F.count_if("asked")).first()
     blocks, asked = (max(1, -(-x // BLOCK)) for x in n)
-    share = reranked if blocks == 1 else 2 * reranked // blocks + 50
     dealt = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     left = good.where("asked").select("vec_id", "embedding", dealt(asked).alias("q"), every(blocks).alias("b")).groupBy("q", "b")
     right = index.select("vec_id", "embedding", every(asked).alias("q"), dealt(blocks).alias("b")).groupBy("q", "b")
-    near = left.cogroup(right).applyInArrow(lambda q, x: search_block(q, x, pivots, nearest, share), "query_id long, vec_id long, score double")
+    near = left.cogroup(right).applyInArrow(lambda q, x: search_block(q, x, pivots, nearest, reranked), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.distinct().withColumn("rank", rank).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
