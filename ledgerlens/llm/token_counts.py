@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import Remembered, slices, texts_of, with_scores
 from ledgerlens.llm.byte_pairs import LOOSE_SPACE, shipped
+from ledgerlens.llm.frequent import most_frequent
+from ledgerlens.llm.stored import stored
 
 FREQUENT_WORDS = 50_000  # in the broadcast table, at most
 COUNTED_WORDS = 200_000  # counters that a task of the first pass holds, at most
@@ -29,7 +31,7 @@ JOINED_WORDS = 1000  # encoded at once
 
 
 def frequent_words(texts: DataFrame, text: str, limit: int = FREQUENT_WORDS) -> list[str]:
-    """About the ``limit`` most frequent words that follow a space, over all texts.
+    """The most frequent words that follow a space, over all texts, at most ``limit``.
 
     Each task keeps a Misra-Gries summary: when it holds too many words, all counts are lowered by the
     middle count and words at zero go. Which words are chosen affects speed alone.
@@ -47,7 +49,7 @@ def frequent_words(texts: DataFrame, text: str, limit: int = FREQUENT_WORDS) ->
         yield pa.RecordBatch.from_pydict({"word": [w for w, _ in top], "n": [n for _, n in top]}, pa.schema([("word", pa.string()), ("n", pa.int64())]))
 
     sums = texts.select(F.col(f"`{text}`")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in sums.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    return most_frequent(stored(sums, "frequent-words"), limit).select("word").toArrow().column("word").to_pylist()
 
 
 class WordCounts:

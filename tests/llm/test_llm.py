@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerlens.llm import byte_pairs, components, exact_copies, languages, markov, mixing, near_copies, pivot_index, quality, token_counts, toxicity
+from ledgerlens.llm.frequent import most_frequent
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -127,7 +129,7 @@ def test_nearest_vectors(spark):
         cosine = (x * x[q]).sum(1) / np.sqrt((x * x).sum(1) * (x[q] * x[q]).sum())
         exact[q] = [i for i in np.lexsort((np.arange(630), -cosine)) if i != q][:5]
     found: dict = {}
-    for r in pivot_index.nearest_vectors(table, F.col("vec_id") % 50 == 0, reranked=400).orderBy("query_id", "rank").collect():
+    for r in pivot_index.nearest_vectors(table, F.col("vec_id") % 50 == 0, reranked=0.6).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append(r.vec_id)
     assert found.keys() == exact.keys()
     assert sum(len(set(found[q]) & set(exact[q])) for q in exact) >= 0.9 * 5 * len(exact)
@@ -137,6 +139,16 @@ def test_nearest_vectors(spark):
     assert pivot_index.nearest_vectors(table.limit(0), F.lit(True)).collect() == []
 
 
+def test_recall_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(pivot_index, "BLOCK", 256)
+    x = np.random.default_rng(3).normal(size=(3000, 32)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    found = pivot_index.nearest_vectors(table, F.col("vec_id") % 50 == 0).collect()
+    exact = {(q, int(i)) for q in range(0, 3000, 50) for i in [j for j in np.argsort(-(unit @ unit[q])) if j != q][:5]}
+    assert len(found) == 300 and len({(r.query_id, r.vec_id) for r in found} & exact) >= 0.9 * 300
+
+
 def test_raking_meets_the_targets(spark, empty):
     rng = random.Random(1)
     table = documents(spark, [prose(rng, ["ba", "du"], 20 + 30 * (i % 4)) + (" | " if i % 3 else "") for i in range(300)] + [None, ""], lang=["en", "en", "de", "fr", None])
@@ -200,9 +212,48 @@ def test_languages_of_held_out_texts(spark, empty):
     assert languages.predict_language(table, languages.fit_languages(empty)).select("lang_pred").distinct().collect() == [("und",)]
 
 
-def test_code_lengths_and_kneser_ney_are_distributions():
+def plain_code_length(learned, text):
+    """Bits of ``text`` after ``learned`` texts, byte by byte with plain dictionaries."""
+    padded = [b"   " + t.lower().encode() for t in [*learned, text]]
+    followed = defaultdict(Counter)
+    for data in padded[:-1]:
+        for i in range(3, len(data)):
+            for k in range(4):
+                followed[data[i - k:i]][data[i]] += 1
+    bits, data = 0.0, padded[-1]
+    for i in range(3, len(data)):
+        for k in (3, 2, 1, 0, None):
+            if k is None:
+                bits += 8
+            elif seen := followed.get(data[i - k:i]):
+                if data[i] in seen:
+                    bits += np.log2((seen.total() + len(seen)) / seen[data[i]])
+                    break
+                bits += np.log2((seen.total() + len(seen)) / len(seen))
+    return bits
+
+
+def test_code_lengths_equal_those_of_plain_trees(spark):
+    speech = {"el": ["και ", "το ", "θάλασσα "], "ru": ["и ", "море ", "это "], "uk": ["і ", "море ", "це "], "ja": ["海", "は", "です"]}
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(speech[x], k=30)) for _ in range(20) for x in speech]
+    model = languages.fit_languages(documents(spark, texts, lang=list(speech)))
+    assert model.languages == sorted(speech)
+    for text in [texts[0], texts[2].upper().lower(), "море kai 12", "x", ""]:
+        plain = [plain_code_length(texts[list(speech).index(x)::4], text) for x in model.languages]
+        assert np.allclose(model.bits(languages.runs_of(text)), plain, atol=0.01 * len(text.encode()) + 1e-9)
+
+
+def test_most_frequent_rows_of_counts(spark):
+    counts = spark.createDataFrame([(i, 1 + 1000 // (i + 1)) for i in range(500)], "word long, n long")
+    kept = {r.word for r in most_frequent(counts, 50).collect()}
+    assert 40 <= len(kept) <= 50 and kept == set(range(len(kept)))
+    assert most_frequent(counts, 500).count() == 500 and most_frequent(counts, 0).count() == 0
+    assert most_frequent(counts.limit(0), 5).count() == 0
+
+
+def test_kneser_ney_is_a_distribution():
     counts = np.random.default_rng(7).poisson(0.7, 5 ** 3).astype(float)
-    assert (2.0 ** -languages.code_lengths(counts, 5).reshape(-1, 5)).sum(1).max() <= 1 + 1e-9
     assert np.allclose(quality.kneser_ney(counts, 5).reshape(-1, 5).sum(1), 1)
 
 
