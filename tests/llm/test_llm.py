@@ -314,3 +314,23 @@ def test_misspellings_and_quotation():
 def test_pipeline(spark, small_dir):
     done = corpus_pipeline.run(spark, small_dir)
     assert done.count() > 0 and done.where("not lossless").count() == 0
+
+
+def test_pipeline_stages_keep_odd_documents_as_they_were(spark, scratch):
+    rng = random.Random(4)
+    texts = [prose(rng, ["ka", "lo", "mi", "ne"], 40) for _ in range(60)]
+    texts += [texts[0], texts[1] + " ka", None, "", "ka", "lo " * 60_000, "ka-vile scum " * 5]
+    clashing = ["toxicity", "sampled", "_digest", "_keep_id", "shingle", "mix_probability", "a.b"]
+    rows = [(i, t, "en" if i % 7 else None, f"s{i % 3}" if i % 5 else None, *[f"{c} {i}" for c in clashing]) for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"`{c}` string" for c in clashing)
+    spark.createDataFrame([(i, 0, 1) for i in range(60)], "doc_id long, toxic int, quality int").write.parquet(f"{scratch}/labels.parquet")
+    docs, given = spark.createDataFrame(rows + rows[:5], schema), set(rows)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} <= given, name
+        assert stage(spark, docs.limit(0), scratch).collect() == [], name
+    ids = lambda name: sorted(r.doc_id for r in dict(corpus_pipeline.STAGES)[name](spark, docs, scratch).collect())
+    assert ids("exact copies") == sorted(set(range(67)) - {0, 62})
+    assert 61 not in ids("near copies") and 1 in ids("near copies")
+    encoded = dict(corpus_pipeline.STAGES)["encoding"](spark, docs, scratch)
+    assert encoded.count() == 72 and encoded.where("not lossless").count() == 0
