@@ -185,11 +185,12 @@ def test_likelihoods(spark, empty, frequent):
     assert markov.score_texts(empty, F.lit(False)).collect() == []
 
 
-def test_first_training_rounds_read_every_text(spark, monkeypatch):
-    monkeypatch.setattr(markov, "LEAST_TEXTS", 20)
+def test_first_training_rounds_read_every_text(spark):
     table = documents(spark, [f"text {i}" for i in range(300)])
     read = [{r.doc_id for r in part.select("doc_id").collect()} for part in markov.training_slices(table)]
     assert len(read) == markov.ROUNDS and set().union(*read) == set(range(300)) and sum(map(len, read)) == 300
+    larger = documents(spark, [f"text {i}" for i in range(6000)])
+    assert read == [{r.doc_id for r in part.where("doc_id < 300").collect()} for part in markov.training_slices(larger)]
 
 
 def test_forward_recursion_equals_all_paths():
