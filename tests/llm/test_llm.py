@@ -268,6 +268,15 @@ def test_quality_keeps_prose(spark, empty):
     assert quality.judge_quality(empty, labels).collect() == []
 
 
+def test_quality_learns_from_every_trusted_text(spark):
+    texts = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("ab").alias("text"), F.lit("en").alias("lang"))
+    learned = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "fit_quality", lambda trusted, fit=quality.fit_quality: learned.append(trusted.count()) or fit(trusted))
+        quality.judge_quality(texts, texts.select("doc_id", F.lit(1).alias("quality")))
+    assert learned == [texts.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) != 0).count()]
+
+
 def test_junk_within_the_range_of_short_texts_is_rejected(spark):
     rng = random.Random(12)
     good = [prose(rng, ["the", "an", "or", "is"], 150) for _ in range(600)]
