@@ -9,9 +9,8 @@ timestamp_ntz in UTC and are cast to timestamp for watermarks.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import is_completed
@@ -21,7 +20,7 @@ from ledgerlens.operators.ledger_pass import next_accounts
 from ledgerlens.operators.legs import signed_legs
 from ledgerlens.operators.metrics import pool_pressure, sustained_alerts
 from ledgerlens.session import ensure_checkpoint_dir
-from ledgerlens.sources.schemas import CALLS, LEDGER_REQUESTS, METRIC_SAMPLES, MONEY_SUM, TRANSACTIONS, nullable_schema
+from ledgerlens.sources.schemas import CALLS, LEDGER_REQUESTS, METRIC_SAMPLES, MONEY_SUM, SESSION_EVENTS, TRANSACTIONS, nullable_schema
 
 
 def _pattern(source: str) -> str:
@@ -283,82 +282,61 @@ def stream_alerts(spark: SparkSession, source: str, checkpoint: str, output: str
 # ---------------------------------------------------------------- session expiry
 
 
-SESSION_STATE = ("has_row boolean, row_user long, row_expires long, open_ts long, open_seq long, open_user long, "
-                 "ext_ts long, ext_seq long, ext_value long, touched boolean, emitted long")
-SESSION_OUT = "session_token string, user_id long, expires_us long, expired boolean"
-_NONE = -(1 << 62)
-
-
-def _expiry_step(key, batches, state):
-    """Per token: keep the order-free summary of its events (first OPEN, last EXTEND with seconds,
-    whether a TOUCH was seen) and emit the session when its expiry is at or below the watermark;
-    re-emit after a later extension, or retract when the extension moved expiry past the watermark."""
-    token = key[0]
-    if state.exists:
-        (has_row, row_user, row_exp, open_ts, open_seq, open_user, ext_ts, ext_seq, ext_val, touched, emitted) = state.get
-    else:
-        has_row, row_user, row_exp, open_ts, open_seq, open_user = False, _NONE, _NONE, _NONE, _NONE, _NONE
-        ext_ts, ext_seq, ext_val, touched, emitted = _NONE, _NONE, _NONE, False, _NONE
-    if not state.hasTimedOut:
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                if not pd.isna(r.row_user):
-                    has_row, row_user, row_exp = True, int(r.row_user), int(r.row_expires)
-                ts, seq = int(r.ts_us), int(r.seq)
-                if r.kind == "OPEN" and (open_ts == _NONE or (ts, seq) < (open_ts, open_seq)):
-                    open_ts, open_seq, open_user = ts, seq, int(r.user_id)
-                elif r.kind == "EXTEND" and not pd.isna(r.seconds) and (ts, seq) > (ext_ts, ext_seq):
-                    ext_ts, ext_seq, ext_val = ts, seq, ts + int(r.seconds) * 1_000_000
-                elif r.kind == "TOUCH":
-                    touched = touched or has_row or (open_ts != _NONE and (ts, seq) > (open_ts, open_seq))
-    exists = has_row or open_ts != _NONE
-    ext_applied = ext_ts != _NONE and (has_row or (open_ts != _NONE and (ext_ts, ext_seq) > (open_ts, open_seq)))
-    applied = (not has_row and open_ts != _NONE) or (has_row and (touched or ext_applied))
-    expires = ext_val if ext_applied else (row_exp if has_row else (open_ts + 86_400_000_000 if open_ts != _NONE else _NONE))
-    user = row_user if has_row else open_user
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    out = []
-    if exists and applied:
-        if expires <= watermark_us and expires != emitted:
-            out.append((token, user, expires, True))
-            emitted = expires
-        elif expires > watermark_us:
-            if emitted != _NONE:
-                out.append((token, user, expires, False))
-                emitted = _NONE
-            state.setTimeoutTimestamp(-(-expires // 1000) - 1)  # fires once the watermark has passed it
-    state.update((has_row, row_user, row_exp, open_ts, open_seq, open_user, ext_ts, ext_seq, ext_val, touched, emitted))
-    if out:
-        yield pd.DataFrame(out, columns=["session_token", "user_id", "expires_us", "expired"])
+def _event_summary(events: DataFrame) -> DataFrame:
+    """What decides a token's expiry, whatever order its events come in: the first OPEN, the last EXTEND with
+    seconds, and whether there was a TOUCH."""
+    order = F.struct("event_ts", "seq")
+    until = F.col("event_ts") + F.make_dt_interval(secs=F.col("seconds"))
+    extends = (F.col("kind") == "EXTEND") & F.col("seconds").isNotNull()
+    return events.groupBy("session_token").agg(
+        F.min(F.when(F.col("kind") == "OPEN", F.struct("event_ts", "seq", "user_id"))).alias("opened"),
+        F.max(F.when(extends, F.struct("event_ts", "seq", until.alias("until")))).alias("extended"),
+        F.max(F.col("kind") == "TOUCH").alias("touched"))
+
+
+def _with_expiry(known: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``known`` with ``user_id, expires_at`` of each session; null for tokens without an applied event."""
+    base = sessions.groupBy("session_token").agg(F.min_by(F.struct("user_id", "expires_at"), "id").alias("_row"))
+    stored, place = F.col("_row").isNotNull(), lambda c: F.struct(f"{c}.event_ts", f"{c}.seq")
+    extended = F.col("extended").isNotNull() & (stored | (F.col("opened").isNotNull() & (place("extended") > place("opened"))))
+    applied = F.when(stored, F.col("touched") | extended).otherwise(F.col("opened").isNotNull())
+    expires = F.when(extended, F.col("extended.until")).when(stored, F.col("_row.expires_at")).otherwise(F.col("opened.event_ts") + F.expr("INTERVAL 24 HOURS"))
+    user = F.when(stored, F.col("_row.user_id")).otherwise(F.col("opened.user_id"))
+    return known.join(base, "session_token", "left").select(*known.columns, user.alias("user_id"), F.when(applied, expires).alias("expires_at"))
 
 
 def stream_session_expiry(spark: SparkSession, source: str, sessions: DataFrame, checkpoint: str, output: str,
                           delay: str = "3 hours", files_per_trigger: int | None = None) -> DataFrame:
-    """Emit each session once it has expired by the event-time watermark, keeping per-token state
-    across micro-batches in the checkpoint. Returns the last emission per token that still holds."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    from ledgerlens.sources.schemas import SESSION_EVENTS
-
-    base = sessions.groupBy("session_token").agg(
-        F.min_by(F.struct("user_id", "expires_at"), "id").alias("_row")
-    ).select("session_token", F.col("_row.user_id").alias("row_user"),
-             F.unix_micros(F.col("_row.expires_at").cast("timestamp")).alias("row_expires"))
-    events = _stream(spark, source, SESSION_EVENTS, files_per_trigger).withColumn("_ts", F.col("event_ts").cast("timestamp"))
-    shaped = events.withWatermark("_ts", delay).join(base, "session_token", "left").select(
-        "session_token", "seq", "kind", "user_id", "seconds", F.unix_micros("_ts").alias("ts_us"), "row_user", "row_expires", "_ts"
-    )
-    emissions = shaped.groupBy("session_token").applyInPandasWithState(
-        _expiry_step, SESSION_OUT, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    """Emit each session once it has expired by the watermark, the latest event time so far less the delay.
+
+    Each batch adds its events to what the one before it left under ``known``: a summary of each token's events, and the
+    expiry it was last emitted with. Sessions that expire appear under ``expired`` in that batch, and only there. One that
+    is extended later appears again, without an expiry if it is live again. Returns the last emission per token that
+    still holds.
+    """
+    events = _stream(spark, source, SESSION_EVENTS, files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        own = lambda name: f"{output}/{name}/batch_id={batch_id}"
+        last = _last_finished(spark, output, batch_id)
+        before = _left_by(spark, output, "known", last)
+        latest = max(last.seen if last else 0, batch.agg(F.max(F.unix_micros(F.col("event_ts").cast("timestamp")))).first()[0] or 0)
+        watermark = F.timestamp_micros(F.lit(latest)).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}")
+        known = _event_summary(batch).withColumn("told", F.lit(None).cast("timestamp_ntz"))
+        if before is not None:
+            known = known.unionByName(before.select(known.columns)).groupBy("session_token").agg(
+                F.min("opened").alias("opened"), F.max("extended").alias("extended"), F.max("touched").alias("touched"), F.max("told").alias("told"))
+        now = _with_expiry(known.withColumnRenamed("told", "told_before"), sessions)
+        now = now.withColumn("told", F.when(F.col("expires_at") <= watermark, F.col("expires_at"))).drop("expires_at")
+        now.write.mode("overwrite").parquet(own("known"))
+        changed = spark.read.schema(now.schema).parquet(own("known")).where(~F.col("told").eqNullSafe(F.col("told_before")))
+        changed.select("session_token", "user_id", F.col("told").alias("expires_at")).write.mode("overwrite").parquet(own("expired"))
+        _finish_batch(spark, output, batch_id, latest)
 
-    query = emissions.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    out = _committed(spark, output)
-    if out is None:
+    told = settled_table(spark, output, "expired")
+    if told is None:
         return spark.createDataFrame([], "session_token string, user_id bigint, expires_at timestamp_ntz")
-    w = Window.partitionBy("session_token").orderBy(F.col("batch_id").desc())
-    last = out.withColumn("_r", F.row_number().over(w)).where((F.col("_r") == 1) & F.col("expired"))
-    return last.select("session_token", "user_id", F.timestamp_micros("expires_us").cast("timestamp_ntz").alias("expires_at"))
+    final = told.groupBy("session_token").agg(F.max_by(F.struct("user_id", "expires_at"), "batch_id").alias("last"))
+    return final.where("last.expires_at is not null").select("session_token", "last.user_id", "last.expires_at")

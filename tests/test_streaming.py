@@ -143,3 +143,24 @@ def test_stream_session_expiry_matches_batch_state(spark, sf_dir, scratch):
     batch = session_state(t.session_events, t.sessions).where(F.col("expires_at") <= cutoff).select(
         "session_token", "user_id", "expires_at")
     assert _rows(got) == _rows(batch)
+
+
+def test_sessions_are_emitted_once_across_restarts(spark, scratch):
+    start = dt.datetime(2026, 6, 1)
+    at = lambda hours, us=0: start + dt.timedelta(hours=hours, microseconds=us)
+    parts = [
+        [(1, "a", 7, "OPEN", None, at(0, 500)), (2, "b", 8, "OPEN", None, at(1)), (3, "c", 9, "TOUCH", None, at(27, 500))],
+        [(4, "a", 7, "TOUCH", None, at(27, 501)), (5, "b", 8, "EXTEND", 3600, at(26)), (6, "z", 1, "OPEN", None, at(29))],
+        [(7, "a", 7, "EXTEND", 36000, at(28)), (8, "z", 1, "TOUCH", None, at(31))],
+    ]
+    schema = "seq long, session_token string, user_id long, kind string, seconds long, event_ts timestamp_ntz"
+    sessions = spark.createDataFrame([], "id long, user_id long, session_token string, expires_at timestamp_ntz")
+    results = []
+    for rows in parts:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/events")
+        got = Z.stream_session_expiry(spark, f"{scratch}/events", sessions, f"{scratch}/ck", f"{scratch}/out")
+        results.append(_rows(got))
+    a, b = ("a", 7, at(24, 500)), ("b", 8, at(27))
+    assert results == [_rows(spark.createDataFrame(r, "t string, u long, e timestamp_ntz")) for r in ([a], [a], [b])]
+    told = spark.read.parquet(f"{scratch}/out/expired").select("batch_id", "session_token", "expires_at").collect()
+    assert sorted(map(tuple, told)) == [(0, "a", a[2]), (2, "a", None), (2, "b", b[2])]
