@@ -1,7 +1,8 @@
 """Who waits for whom in exported lock snapshots of the ledger database.
 
 All rows of a snapshot share their ``event_ts``, and a snapshot holds no more processes than the database has
-connections, so tables grow with the number of snapshots.
+connections, so tables grow with the number of snapshots. Tasks get whole snapshots, and more of them never make a task's share
+larger: files of locks and waits pack so well that tasks cut by file size would hold tens of millions of rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.session import scratch_path
 
 RESOURCE = ("locktype", "database", "relation")
+SHARE = 1 << 18  # rows of a task, about
 
 
 def blocking_pairs(locks: DataFrame) -> DataFrame:
@@ -29,22 +31,25 @@ def blocking_pairs(locks: DataFrame) -> DataFrame:
         "w.event_ts", *[f"w.{name}" for name in RESOURCE], "blocked_pid", "blocked_query", "blocking_pid", "blocking_query")
 
 
+def by_snapshot(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` dealt to tasks by snapshot, as many as ``count`` rows need."""
+    return rows.repartition(1 + count // SHARE, "event_ts")
+
+
 def reached(waits: DataFrame) -> DataFrame:
     """``event_ts, pid, blocker`` for every process that ``waits`` lead to in one or more steps.
 
     Every round joins the ways found so far with each other, which doubles their length, until none is new.
     """
     spark, folder = waits.sparkSession, scratch_path(waits.sparkSession, "lock-waits")
-    schema, known, turn = waits.schema, -1, 0
-    waits.distinct().write.parquet(f"{folder}/0")
-    while True:
-        now = spark.read.schema(schema).parquet(f"{folder}/{turn}")
-        count = now.count()
-        if count == known:
-            return now
-        known, turn = count, turn + 1
-        onward = now.select("event_ts", F.col("pid").alias("blocker"), F.col("blocker").alias("next"))
-        now.union(now.join(onward, ["event_ts", "blocker"]).select("event_ts", "pid", "next")).distinct().write.parquet(f"{folder}/{turn}")
+    now, known, turn = waits, -1, 0
+    while (count := now.count()) != known:
+        known, turn, ways = count, turn + 1, by_snapshot(now, count)
+        onward = ways.select("event_ts", F.col("pid").alias("blocker"), F.col("blocker").alias("next"))
+        both = F.explode(F.array_compact(F.array("blocker", "next"))).alias("blocker")
+        ways.join(onward, ["event_ts", "blocker"], "left").select("event_ts", "pid", both).distinct().write.parquet(f"{folder}/{turn}")
+        now = spark.read.schema(waits.schema).parquet(f"{folder}/{turn}")
+    return by_snapshot(now, known)
 
 
 def lock_wait_chains(locks: DataFrame) -> DataFrame:
@@ -53,10 +58,13 @@ def lock_wait_chains(locks: DataFrame) -> DataFrame:
     ``root_pids`` are the processes at the end of its chains, which wait for nobody. A process is ``deadlocked`` if its
     waits lead back to itself.
     """
-    waits = blocking_pairs(locks).select("event_ts", F.col("blocked_pid").alias("pid"), F.col("blocking_pid").alias("blocker"))
+    pairs = blocking_pairs(by_snapshot(locks, locks.count())).select("event_ts", F.col("blocked_pid").alias("pid"), F.col("blocking_pid").alias("blocker"))
+    folder = scratch_path(locks.sparkSession, "direct-waits")
+    pairs.distinct().write.parquet(folder)
+    waits = locks.sparkSession.read.schema(pairs.schema).parquet(folder)
     ways = reached(waits)
     waiting = ways.select("event_ts", F.col("pid").alias("blocker"), F.lit(True).alias("waits")).distinct()
-    direct = waits.distinct().groupBy("event_ts", "pid").agg(F.count("*").alias("blockers"))
+    direct = by_snapshot(waits, waits.count()).groupBy("event_ts", "pid").agg(F.count("*").alias("blockers"))
     itself = F.col("blocker") == F.col("pid")
     chains = ways.join(waiting, ["event_ts", "blocker"], "left").groupBy("event_ts", "pid").agg(
         F.count_if(~itself).alias("all_blockers"), F.array_sort(F.collect_set(F.when(F.col("waits").isNull(), F.col("blocker")))).alias("root_pids"),

@@ -160,6 +160,16 @@ def test_lock_chains_and_circles(spark):
     assert locks.lock_wait_chains(table.limit(0)).collect() == []
 
 
+def test_more_lock_snapshots_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(locks, "SHARE", 20)
+    pairs, times = [(1, 2), (2, 3), (4, 5), (5, 4)], [NOW + dt.timedelta(seconds=i) for i in range(30)]
+    rows = [r for at in times for r in lock_rows(pairs, at)]
+    table = spark.createDataFrame(rows, "event_ts timestamp_ntz, pid long, locktype string, database string, relation string, granted boolean, query string")
+    assert locks.by_snapshot(table, len(rows)).rdd.getNumPartitions() == 1 + len(rows) // 20
+    got = {(r.event_ts, r.pid): tuple(r)[2:] for r in locks.lock_wait_chains(table).collect()}
+    assert got == {(at, p): v for at in times for p, v in expected_chains(pairs).items()}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_lock_snapshots_equal_a_plain_loop(spark, data_root, folder):
     table = Tables(spark, os.path.join(data_root, folder)).lock_snapshots
