@@ -277,6 +277,13 @@ def test_quality_learns_from_every_trusted_text(spark):
     assert learned == [texts.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) != 0).count()]
 
 
+def test_texts_to_learn_from_are_found_where_they_are_read(spark):
+    texts = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("ab").alias("text"))
+    found = {r.doc_id for r in quality.likely_in(texts, texts.where("doc_id % 4 = 0").select("doc_id")).collect()}
+    assert found >= set(range(0, 20_000, 4)) and len(found) < 5_050
+    assert quality.likely_in(texts, texts.select("doc_id").limit(0)).collect() == []
+
+
 def test_junk_within_the_range_of_short_texts_is_rejected(spark):
     rng = random.Random(12)
     good = [prose(rng, ["the", "an", "or", "is"], 150) for _ in range(600)]
