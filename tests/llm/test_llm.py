@@ -13,6 +13,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -118,6 +119,18 @@ def test_near_copies_equal_brute_force(spark, empty, monkeypatch):
     assert near_copies.near_copy_groups(empty).collect() == []
 
 
+def test_sets_of_distant_sizes_form_no_group():
+    rows = {"shingle": [5] * 8 + [9, 9], "set": list(range(1, 11)), "size": [10, 20, 40, 50, 90, 100, 110, 130, 10, 12]}
+    batch = pa.RecordBatch.from_pydict({c: pa.array(v, pa.int32() if c == "size" else pa.int64()) for c, v in rows.items()})
+    for cut in range(11):
+        groups: dict = {}
+        for out in near_copies.with_partners(iter([batch.slice(0, cut), batch.slice(cut)])):
+            for r in out.to_pylist():
+                groups.setdefault(r["shingle"], []).append((r["set"], r["hub"], r["previous"]))
+        assert groups.pop(None) == [(4, 3, 3), (10, 9, 9)]
+        assert list(groups.values()) == [[(5, 5, 5), (6, 5, 5), (7, 5, 6), (8, 8, 7)]]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 16)))] + [(600 + i, [1.0] * 16) for i in range(30)]
