ingest_ledger_tables: find problems once and count what was written

Symptom: loading a ledger read every export about seven times and removed repeated rows anew for the clean tables, the quarantine and the summary.
Evidence: over 0.06 GB it took 778 CPU seconds a GB, shuffled 587 MB and read 11.3 million rows, of 1.6 million in the exports.
Fix: the problems of bad ids are stored first; the quarantine takes only rows with such ids, clean tables leave them out, and the summary counts the stored tables.
Effect: at 1 GB of input CPU 856 -> 561 s, shuffle 5.33 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 1.78 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 3292 -> 1610 s, shuffle 31.26 -> 13.52 GB, spill 0.00 -> 0.00 GB, read 20.85 -> 10.69 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 907 -> 588 s, shuffle 5.29 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 1.77 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -5,6 +5,8 @@ rerun after a stop gives the same tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,24 +30,37 @@ def _summary(name: str, raw: DataFrame, distinct: DataFrame, bad: DataFrame, ext
     )
 
 
-def ledger_ingest(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame], DataFrame]:
-    """(clean tables, quarantined rows with their problems, summary per table)."""
+def _as_is(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def ledger_ingest(tables: dict[str, DataFrame], write: Callable[[str, DataFrame], DataFrame] = _as_is) -> tuple[dict[str, DataFrame], dict[str, DataFrame], DataFrame]:
+    """(clean tables, quarantined rows with their problems, summary per table).
+
+    ``write`` stores a result by name and returns it as stored, so that later results build on it
+    instead of computing it again."""
     problems = conform_rows(tables).where(F.col("problem").isin("null", "too_long"))
-    clean, quarantine, summaries = {}, {}, []
+    bad_ids = write("_problems", problems.groupBy("table_name", "row_id").agg(
+        F.array_sort(F.collect_set(F.concat_ws(":", "column_name", "problem"))).alias("problems")
+    ))
+    bad_rows = {name: bad_ids.where(F.col("table_name") == name).select("row_id", "problems") for name in LEDGER_TABLES}
+    bad = None
     for name in LEDGER_TABLES:
-        distinct = tables[name].distinct()
-        bad_rows = problems.where(F.col("table_name") == name).groupBy("row_id").agg(
-            F.array_sort(F.collect_set(F.concat_ws(":", "column_name", "problem"))).alias("problems")
-        )
+        flagged = tables[name].join(bad_rows[name], tables[name]["id"] == bad_rows[name]["row_id"], "left")
         # A null id cannot be matched by id: such rows are found by the id itself being null.
-        flagged = distinct.join(bad_rows, distinct["id"] == bad_rows["row_id"], "left")
-        is_bad = F.col("problems").isNotNull() | F.col("id").isNull()
-        good = flagged.where(~is_bad).select(*tables[name].columns)
-        bad = flagged.where(is_bad).select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
-                                          F.coalesce("problems", F.array(F.lit("id:null"))).alias("problems"),
-                                          F.to_json(F.struct(*tables[name].columns)).alias("row"))
-        clean[name], quarantine[name] = good, bad
-        summaries.append(_summary(name, tables[name], distinct, bad))
+        rows = flagged.where(F.col("problems").isNotNull() | F.col("id").isNull()).distinct().select(
+            F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
+            F.coalesce("problems", F.array(F.lit("id:null"))).alias("problems"),
+            F.to_json(F.struct(*tables[name].columns)).alias("row"))
+        bad = rows if bad is None else bad.unionByName(rows)
+    bad = write("_quarantine", bad)
+    clean, quarantine, summaries = {}, {}, []
+    for name in LEDGER_TABLES:
+        distinct = tables[name].where(F.col("id").isNotNull()).distinct()
+        clean[name] = write(name, distinct.join(bad_rows[name], distinct["id"] == bad_rows[name]["row_id"], "left_anti"))
+        quarantine[name] = bad.where(F.col("table_name") == name)
+        kept = clean[name].select("id").union(quarantine[name].select("row_id"))
+        summaries.append(_summary(name, tables[name], kept, quarantine[name]))
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
@@ -54,21 +69,22 @@ def ledger_ingest(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], d
 
 def ingest_ledger_tables(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Read the six ledger exports with their declared schemas and write clean tables and the
-    quarantine under ``target_dir``. Returns the summary."""
+    quarantine under ``target_dir``, with the problems of each quarantined id beside it. Returns the summary."""
     tables = {n: read_table(spark, source_dir, n) for n in LEDGER_TABLES}
-    clean, quarantine, summary = ledger_ingest(tables)
-    for name, df in clean.items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = f"{target_dir}/{name}"
         if name in DAY_LAYOUT:
             ts, key = DAY_LAYOUT[name]
-            df = df.withColumn("day", F.to_date(ts)).repartitionByRange("day", key).sortWithinPartitions("day", key, ts)
-            df.write.mode("overwrite").partitionBy("day").parquet(f"{target_dir}/{name}")
+            laid = df.withColumn("day", F.to_date(ts)).repartitionByRange("day", key).sortWithinPartitions("day", key, ts)
+            laid.write.mode("overwrite").partitionBy("day").parquet(path)
         else:
-            df.write.mode("overwrite").parquet(f"{target_dir}/{name}")
-    q = None
-    for df in quarantine.values():
-        q = df if q is None else q.unionByName(df)
-    q.write.mode("overwrite").parquet(f"{target_dir}/_quarantine")
-    return summary
+            df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    summary = ledger_ingest(tables, write)[2]
+    # Counted now: the files it reads are replaced by the next load.
+    return spark.createDataFrame(summary.toArrow(), summary.schema)
 
 
 TELEMETRY_TIME = {"calls": "event_ts", "spans": "started_at", "metric_samples": "event_ts"}
