@@ -119,6 +119,23 @@ def test_near_copies_equal_brute_force(spark, empty, monkeypatch):
     assert near_copies.near_copy_groups(empty).collect() == []
 
 
+def test_near_copies_with_odd_ids(spark):
+    texts = [" ".join(f"w{k}x{i}" for i in range(40)) for k in range(3)]
+    rows = [(5, texts[0]), (5, texts[1]), (5, texts[1]), (None, texts[2]), (-8, texts[2] + " z"), (9, texts[1] + " z"), (None, texts[0] + " z"), (None, None)]
+    found = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == Counter([(5, 36, 5)] * 3 + [(None, 36, -8), (-8, 37, -8), (9, 37, 5), (None, 37, 5), (None, 0, None)])
+
+
+def test_only_wanted_texts_are_cut_into_shingles(spark):
+    texts = ["a b c d e f", "g h i j k l", "a b c d e f"]
+    sets = [near_copies.set_id(s) for s in near_copies.shingle_sets(texts)]
+    table = documents(spark, texts)
+    wanted = spark.createDataFrame([(sets[0],)], "set long")
+    for doc_id, n in ((0, 1), (2, 1), (1, 0), (77, 0)):
+        named = spark.createDataFrame([(sets[0], doc_id), (sets[1], 1)], "set long, doc_id long")
+        assert near_copies.compared_sets(table, named, wanted).count() == n
+
+
 def test_sets_of_distant_sizes_form_no_group():
     rows = {"shingle": [5] * 8 + [9, 9], "set": list(range(1, 11)), "size": [10, 20, 40, 50, 90, 100, 110, 130, 10, 12]}
     batch = pa.RecordBatch.from_pydict({c: pa.array(v, pa.int32() if c == "size" else pa.int64()) for c, v in rows.items()})
