op3_pivot_index: add up footrule distances in 16 bits

Symptom: searching nearest vectors used 795 CPU seconds a GB in Python over 0.02 GB.
Evidence: the stage that compares queries with blocks took most of the task time; in it, sums of 16-bit places were widened to 32 bits for every query, with new arrays each time.
Fix: distances between orders of 256 pivots fit in 16 bits, so they are summed and sorted as such, in one array used again for all queries of a block.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 228 -> 226 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3412 -> 2214 s, shuffle 3.49 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 91 -> 62 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 203 -> 228 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.stored import stored
 
-PIVOTS = 256
+PIVOTS = 256  # 362 at most, so that 16 bits hold any footrule distance
 BLOCK = 2048  # vectors or queries of one block
 RERANKED = 0.1  # share of each block that a query compares exactly
 
@@ -42,6 +42,15 @@ def places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(out.T)
 
 
+def footrule(files: np.ndarray, own: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """How far the order ``own`` is from that of every vector in ``files``; ``apart`` is room of the same shape as those.
+
+    Sums of 16 bits are added and sorted faster than wider ones.
+    """
+    np.abs(np.subtract(files, own[:, None], out=apart), out=apart)
+    return apart.view(np.uint16).sum(0, dtype=np.uint16)
+
+
 def search_block(queries: pa.Table, index: pa.Table, pivots: np.ndarray, nearest: int, reranked: float) -> pa.Table:
     """The ``nearest`` vectors of one block for each query, by cosine among those of least footrule distance."""
     found: tuple[list, list, list] = ([], [], [])
@@ -50,10 +59,10 @@ def search_block(queries: pa.Table, index: pa.Table, pivots: np.ndarray, nearest
         ids, vectors, asked = index.column("vec_id").to_numpy(), matrix(index, "embedding"), matrix(queries, "embedding")
         norms = np.sqrt((vectors * vectors).sum(1))
         files, own = places(vectors / norms[:, None], pivots), places(asked / np.sqrt((asked * asked).sum(1))[:, None], pivots)
+        apart = np.empty_like(files)
         compared = max(math.ceil(reranked * len(ids)), nearest + 1)
         for i, name in enumerate(queries.column("vec_id").to_pylist()):
-            far = np.abs(files - own[:, i, None]).sum(0, dtype=np.int32)
-            near = np.sort(np.argsort(far, kind="stable")[:compared])
+            near = np.sort(np.argsort(footrule(files, own[:, i], apart), kind="stable")[:compared])
             near = near[ids[near] != name]
             cosine = (vectors[near] * asked[i]).sum(1) / (norms[near] * np.sqrt((asked[i] * asked[i]).sum()))
             best = np.lexsort((ids[near], -cosine))[:nearest]

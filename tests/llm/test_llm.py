@@ -169,6 +169,14 @@ def test_nearest_vectors(spark):
     assert pivot_index.nearest_vectors(table.limit(0), F.lit(True)).collect() == []
 
 
+def test_footrule_holds_the_largest_distance():
+    n = pivot_index.PIVOTS
+    orders = np.array([np.arange(n), np.arange(n)[::-1], np.random.default_rng(1).permutation(n)], np.int16).T.copy()
+    far = pivot_index.footrule(orders, orders[:, 0], np.empty_like(orders))
+    assert far.dtype == np.uint16
+    assert far.tolist() == np.abs(orders.astype(int) - np.arange(n)[:, None]).sum(0).tolist() and far[1] == n * n // 2
+
+
 def test_recall_over_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(pivot_index, "BLOCK", 256)
     x = np.random.default_rng(3).normal(size=(3000, 32)).astype(np.float32)
